@@ -41,7 +41,7 @@ def strip_space(c) -> Column:
 def parse_decimal_text(c) -> Column:
     """The finite number a decimal text stands for once trimmed; NULL when it is not one."""
     trimmed = strip_space(c)
-    value = F.when(trimmed.rlike(DECIMAL_TEXT), F.try_cast(trimmed, "double"))
+    value = F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
