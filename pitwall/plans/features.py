@@ -115,7 +115,7 @@ def feature_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEF
                   materialize: bool = True) -> DataFrame:
     """The feature table from the landed tables in ``base_dir``."""
     snaps = read_table(spark, base_dir, "standings_snapshots")
-    return build_feature_table_frame(lap_table(spark, base_dir, config),
+    return build_feature_table_frame(lap_table(spark, base_dir, config, materialize=materialize),
                                      driver_standings_frame(snaps), constructor_standings_frame(snaps),
                                      read_table(spark, base_dir, "track_types"),
                                      read_table(spark, base_dir, "team_map"), config, materialize)

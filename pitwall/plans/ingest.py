@@ -37,7 +37,7 @@ def lap_versions_frame(lap_records: DataFrame) -> DataFrame:
     return latest_versions(lap_records, RAW_LAP_KEY, "ingested_at")
 
 
-def _to_lap_table(df: DataFrame, with_weather: bool) -> DataFrame:
+def to_lap_table(df: DataFrame, with_weather: bool) -> DataFrame:
     cols = [
         F.col("series_id"), F.col("season").alias("Year"), F.col("round_number").alias("RoundNumber"),
         F.col("event_name").alias("EventName"), F.col("session_type").alias("SessionType"),
@@ -84,15 +84,15 @@ def ingest_laps_frame(lap_records: DataFrame, weather_samples: DataFrame, calend
     quick = quick_laps_op(races, RAW_SESSION, "lap_time_ms", config.quick_factor)
     if with_weather:
         quick = attach_weather_op(quick, weather_samples, RAW_SESSION, config.weather_bucket_seconds)
-    return _to_lap_table(quick, with_weather)
+    return to_lap_table(quick, with_weather)
 
 
 def lap_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEFAULT,
-              with_weather: bool = True) -> DataFrame:
+              with_weather: bool = True, materialize: bool = True) -> DataFrame:
     """The lap table computed from the landed tables in ``base_dir``."""
     return ingest_laps_frame(read_table(spark, base_dir, "lap_records"),
                              read_table(spark, base_dir, "weather_samples"),
-                             read_table(spark, base_dir, "event_calendar"), config, with_weather)
+                             read_table(spark, base_dir, "event_calendar"), config, with_weather, materialize)
 
 
 # ---------------------------------------------------------------- jobs
