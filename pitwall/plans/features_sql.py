@@ -160,3 +160,7 @@ feature_table AS (
 # The feature table as a WITH prefix for the training and evaluation statements.
 FEATURE_TABLE_WITH = FEATURES_MOMENTUM_WITH + _FEATURE_TABLE_CTE
 BUILD_FEATURE_TABLE = FEATURE_TABLE_WITH + "\nSELECT * FROM feature_table"
+LIVE_SESSION_RANKS = FEATURES_WITH + f"\nSELECT {_DS}, SessionRank, DeltaToLeader FROM ds_metrics"
+LIVE_WEEKEND_CONDITIONS = FEATURES_WITH + """
+SELECT r.series_id, r.Year, r.EventName, r.WeekendRainFlag, p.AvgPreQualiTemp
+FROM rain r JOIN pre_temp p USING (series_id, Year, EventName)"""

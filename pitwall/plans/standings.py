@@ -114,3 +114,35 @@ def session_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def standings_round_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standings rounds an ingest run fetches: 1 to the last calendar round of each season."""
     return cal.standings_round_plan(read_table(spark, base_dir, "event_calendar"))
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+class EmptyStandingsError(RuntimeError):
+    """A standings load produced no rows; the stored table was left as it was."""
+
+
+def write_standings(rows: DataFrame, path: str, fail_when_empty: bool) -> bool:
+    """Replace the standings table at ``path`` with ``rows``.
+
+    With no rows the old table is kept: the load raises :class:`EmptyStandingsError` when
+    ``fail_when_empty`` (driver standings) and otherwise returns False (constructor
+    standings). Returns True when the table was replaced.
+    """
+    if rows.isEmpty():
+        if fail_when_empty:
+            raise EmptyStandingsError(f"no standings rows to write to {path}")
+        return False
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return True
+
+
+def run_standings_ingest(spark: SparkSession, base_dir: str, driver_path: str, constructor_path: str) -> DataFrame:
+    """Load both standings tables from the snapshots in ``base_dir`` and return the rejected
+    snapshots with their reasons. Driver standings must produce rows; constructor standings
+    are left untouched when none result."""
+    snaps = _snapshots(spark, base_dir)
+    write_standings(driver_standings_frame(snaps), driver_path, fail_when_empty=True)
+    write_standings(constructor_standings_frame(snaps), constructor_path, fail_when_empty=False)
+    return quarantine_snapshots(snaps)

@@ -90,3 +90,5 @@ SELECT series_id, season, CAST(r AS INTEGER) AS round_after
 FROM (SELECT series_id, season, max(round_number) AS n FROM event_calendar GROUP BY ALL) m,
      range(1, m.n + 1) t(r)
 WHERE m.n >= 1"""
+STREAM_STANDINGS_INGEST = STANDINGS_WITH + """
+SELECT kind, series_id, season, round_after, code, position, points, wins FROM standing_rows"""

@@ -7,6 +7,8 @@ into the Parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -93,12 +95,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream: new files in its folder arrive as micro-batches."""
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the files of a landed table as a stream: new files arrive as micro-batches.
+
+    ``path`` is a folder of Parquet files, or a single file (then its folder is watched
+    for that file name only).
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    if path.rstrip("/").endswith(".parquet") and os.path.isfile(path):
+        folder, file_name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 class Tables:
