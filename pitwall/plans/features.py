@@ -17,7 +17,7 @@ from pitwall.operators.session_metrics import (driver_session_level, session_piv
                                                team_session_summary, with_session_metrics,
                                                with_weekend_conditions)
 from pitwall.operators.versions import keep_first
-from pitwall.plans.ingest import lap_table
+from pitwall.plans.ingest import FEATURE_LAP_COLUMNS, lap_table
 from pitwall.plans.standings import (constructor_standings_frame, driver_points_frame,
                                      driver_standings_frame, team_points_frame)
 from pitwall.sources.tables import read_table
@@ -115,7 +115,8 @@ def feature_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEF
                   materialize: bool = True) -> DataFrame:
     """The feature table from the landed tables in ``base_dir``."""
     snaps = read_table(spark, base_dir, "standings_snapshots")
-    return build_feature_table_frame(lap_table(spark, base_dir, config, materialize=materialize),
+    laps = lap_table(spark, base_dir, config, materialize=materialize, columns=FEATURE_LAP_COLUMNS)
+    return build_feature_table_frame(laps,
                                      driver_standings_frame(snaps), constructor_standings_frame(snaps),
                                      read_table(spark, base_dir, "track_types"),
                                      read_table(spark, base_dir, "team_map"), config, materialize)
@@ -125,7 +126,7 @@ def feature_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEF
 
 
 def _metrics(spark, base_dir, with_weather=False):
-    laps = lap_table(spark, base_dir, with_weather=with_weather)
+    laps = lap_table(spark, base_dir, with_weather=with_weather, columns=FEATURE_LAP_COLUMNS)
     return with_session_metrics(team_session_summary(laps).repartition(*WEEKEND))
 
 
@@ -171,7 +172,7 @@ def session_metric_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _conditions(spark, base_dir, with_weather):
-    laps = lap_table(spark, base_dir, with_weather=with_weather)
+    laps = lap_table(spark, base_dir, with_weather=with_weather, columns=FEATURE_LAP_COLUMNS)
     return with_weekend_conditions(team_session_summary(laps).repartition(*WEEKEND))
 
 
@@ -182,7 +183,7 @@ def sprint_weekends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekend_top_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top speed-trap reading of each driver over the whole weekend."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     return laps.groupBy(*ENTRY).agg(F.max("SpeedST").alias("MaxSpeedST"))
 
 
@@ -209,14 +210,15 @@ def pre_quali_laps_frame(laps: DataFrame, config: RacingConfig = DEFAULT) -> Dat
 
 def pre_quali_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Laps of the last session before qualifying on each weekend."""
-    laps = lap_table(spark, base_dir)
+    laps = lap_table(spark, base_dir, columns=FEATURE_LAP_COLUMNS)
     return pre_quali_laps_frame(laps).select(*DRIVER_SESSION, "lap_number", "IsSprint", "TrackTemp")
 
 
 def driver_session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One lap per driver-session: the fastest, then the smaller team name (NULL last),
     then the smaller lap number."""
-    laps = lap_table(spark, base_dir, with_weather=False).select(*DRIVER_SESSION, "TeamName", "lap_number", "LapTime")
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = laps.select(*DRIVER_SESSION, "TeamName", "lap_number", "LapTime")
     order = [F.col("LapTime").isNull(), F.col("LapTime"), F.col("TeamName").isNull(), F.col("TeamName"),
              F.col("lap_number")]
     return keep_first(laps, DRIVER_SESSION, order)
@@ -224,21 +226,23 @@ def driver_session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def qualifying_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best lap, rank and gap to the leader of every qualifying driver-session."""
-    laps = lap_table(spark, base_dir, with_weather=False).filter(F.col("SessionType") == "Q")
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = laps.filter(F.col("SessionType") == "Q")
     metrics = with_session_metrics(team_session_summary(laps).repartition(*WEEKEND))
     return driver_session_level(metrics, ["DriverBestLap", "SessionRank", "DeltaToLeader"])
 
 
 def recent_q_form(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean qualifying rank over each driver's previous three qualifying weekends."""
-    laps = lap_table(spark, base_dir, with_weather=False).filter(F.col("SessionType") == "Q")
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = laps.filter(F.col("SessionType") == "Q")
     q = qualifying_frame(with_session_metrics(team_session_summary(laps).repartition(*WEEKEND)))
     return recent_form_frame(q).select(*ENTRY, "RoundNumber", "SessionRank", "RecentQForm")
 
 
 def prior_year_qualifying(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last year's qualifying rank and gap of the same driver at the same event."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     table = with_session_metrics(team_session_summary(laps).repartition(*WEEKEND))
     return prior_year_frame(entries_frame(table), qualifying_frame(table)).select(
         *ENTRY, "Q_Rank_LastYear", "Q_Delta_LastYear")
@@ -246,13 +250,13 @@ def prior_year_qualifying(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lap_clean_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounds seen in the lap table, renumbered 1, 2, 3... per series and season."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     return clean_rounds(laps, ["series_id", "Year"], "RoundNumber")
 
 
 def driver_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling driver points after the previous clean round, for every lap-table entry."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     entries = entries_frame(team_session_summary(laps))
     snaps = read_table(spark, base_dir, "standings_snapshots")
     out = driver_momentum_frame(entries, driver_points_frame(driver_standings_frame(snaps)))
@@ -261,7 +265,7 @@ def driver_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rolling constructor points (through the team-name lookup) after the previous clean round."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     summary = team_session_summary(laps)
     snaps = read_table(spark, base_dir, "standings_snapshots")
     out = team_momentum_frame(summary, entries_frame(summary),
@@ -280,14 +284,14 @@ def event_track_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Constructor slug of every entrant name in the lap table (NULL when not listed)."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     names = laps.filter(F.col("TeamName").isNotNull()).select("TeamName").distinct()
     return map_lookup(names, "TeamName", read_table(spark, base_dir, "team_map"), "team_name", "team_slug", "TeamSlug")
 
 
 def track_type_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four 0/1 track-type columns for every weekend of the lap table."""
-    laps = lap_table(spark, base_dir, with_weather=False)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
     weekends = laps.select(*WEEKEND).distinct()
     return track_one_hot_frame(weekends, read_table(spark, base_dir, "track_types"))
 
