@@ -99,3 +99,19 @@ SELECT a.series_id, a.season, a.event_name, a.session_type, a.driver, a.lap_numb
 FROM all_matched a LEFT JOIN samples s
   ON a.series_id = s.series_id AND a.season = s.season AND a.event_name = s.event_name
  AND a.session_type = s.session_type AND a.m_t = s.t_us"""
+
+LAP_LOAD_REPORT = LAPS_WITH + """,
+plan AS (
+  SELECT DISTINCT e.series_id, e.season, e.round_number, e.event_name, s.session_type
+  FROM event_calendar e CROSS JOIN (VALUES ('FP1'), ('FP2'), ('FP3'), ('Q'), ('SQ'), ('SS')) s(session_type)
+  WHERE e.round_number > 0),
+landed AS (SELECT DISTINCT series_id, season, event_name, session_type FROM lap_records),
+written AS (
+  SELECT series_id, Year AS season, EventName AS event_name, SessionType AS session_type, count(*) AS n
+  FROM lap_table GROUP BY ALL)
+SELECT p.series_id, p.season, p.round_number, p.event_name, p.session_type,
+       CASE WHEN w.n > 0 THEN 'loaded' WHEN l.series_id IS NOT NULL THEN 'no_quick_laps' ELSE 'missing' END AS status,
+       coalesce(w.n, 0) AS quick_laps
+FROM plan p
+LEFT JOIN landed l USING (series_id, season, event_name, session_type)
+LEFT JOIN written w USING (series_id, season, event_name, session_type)"""

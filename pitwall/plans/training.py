@@ -11,6 +11,7 @@ own way, which is how the trees learn from them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -127,7 +128,9 @@ def fit_model(inputs: DataFrame, spec: ModelSpec, config: RacingConfig = DEFAULT
     """
     checkpoint_dir(inputs.sparkSession)
     vec = to_vectors(inputs, config.missing_value)
-    train = vec.filter(F.col("split") == "train").select("features_vec", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    # Rows in key order, so sampling inside the trees sees the same partitions on every run.
+    train = (vec.filter(F.col("split") == "train").orderBy(*KEY).select("features_vec", "label")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         model = spec.estimator().fit(train)
     finally:
@@ -155,11 +158,20 @@ def materialized_inputs(spark: SparkSession, base_dir: str, config: RacingConfig
     return features, model_inputs_frame(features, config).checkpoint(eager=True)
 
 
-def fit_all(inputs: DataFrame, config: RacingConfig = DEFAULT, models=MODELS):
-    """Fit every ensemble; returns ({name: model}, predictions of all models in one table)."""
+def fit_all(inputs: DataFrame, config: RacingConfig = DEFAULT, models=MODELS, parallel: bool = True):
+    """Fit every ensemble; returns ({name: model}, predictions of all models in one table).
+
+    The fits are independent, so by default they are submitted from one thread each and
+    their Spark jobs run side by side: a boosted fit is a long chain of small jobs that
+    would otherwise leave most of the cluster idle.
+    """
+    if parallel and len(models) > 1:
+        with ThreadPoolExecutor(max_workers=len(models)) as pool:
+            results = list(pool.map(lambda spec: fit_model(inputs, spec, config), models))
+    else:
+        results = [fit_model(inputs, spec, config) for spec in models]
     fitted, preds = {}, None
-    for spec in models:
-        model, pred = fit_model(inputs, spec, config)
+    for spec, (model, pred) in zip(models, results):
         fitted[spec.name] = model
         preds = pred if preds is None else preds.unionByName(pred)
     return fitted, preds

@@ -43,6 +43,10 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, module, sql_module, name):
     assert_same(getattr(module, name)(spark, odd_dir), getattr(sql_module, name.upper()), odd_dir)
 
 
+def test_load_report_matches_sql(spark, small_dir):
+    assert_same(lap_store.lap_load_report_job(spark, small_dir), ingest_sql.LAP_LOAD_REPORT, small_dir)
+
+
 @pytest.mark.parametrize("name", ["upsert_lap_corrections", "resume_lap_ingest"])
 def test_stored_lap_table_matches_one_shot_ingest(spark, odd_dir, name):
     assert_same(getattr(lap_store, name)(spark, odd_dir), ingest_sql.INGEST_LAPS, odd_dir)
