@@ -17,7 +17,7 @@ from pitwall.operators.laps import WEATHER_FIELDS, attach_weather as attach_weat
 from pitwall.operators.laps import quick_laps as quick_laps_op
 from pitwall.operators.laps import race_laps
 from pitwall.operators.versions import latest_versions
-from pitwall.session import checkpoint_dir
+from pitwall.session import checkpoint_dir, materialize_table
 from pitwall.sources.tables import read_table
 
 RAW_SESSION = ("series_id", "season", "event_name", "session_type")
@@ -82,14 +82,14 @@ def race_lap_versions(lap_records: DataFrame, calendar: DataFrame, materialize:
     packs a row into one value, which hides unused fields from Catalyst's column pruning,
     so they are dropped before it. The quick-lap threshold and the weather match both read
     these rows more than once, so by default they are checkpointed (written once to the
-    shared checkpoint folder, lineage cut) instead of deduplicating the raw feed again for
-    every reader.
+    shared checkpoint folder as Parquet, lineage cut) instead of deduplicating the raw feed
+    again for every reader; each reader then scans only the columns it uses.
     """
     raw = raw_columns_for(columns)
     versions = lap_versions_frame(lap_records.select(*raw))
     keep = [c for c in RACE_LAP_COLUMNS if c in raw or c == "round_number"]
     races = race_laps(versions, calendar).select(*keep)
-    return races.checkpoint(eager=True) if materialize else races
+    return materialize_table(races, "race_lap_versions") if materialize else races
 
 
 def ingest_laps_frame(lap_records: DataFrame, weather_samples: DataFrame, calendar: DataFrame,

@@ -75,3 +75,15 @@ def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used by Python file functions."""
     return path[len("file:"):] if path.startswith("file:") else path
 
+
+
+def materialize_table(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Like a checkpoint it cuts the lineage and survives lost executors, but later readers
+    get Parquet column pruning and filter pushdown, which a checkpointed RDD cannot offer.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

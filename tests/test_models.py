@@ -1,4 +1,4 @@
-"""Model training laws: no reference scores exist, so check the rows, the split, the
+"""Model training laws: scores have no fixed expected values, so check the rows, the split, the
 inputs, the importances and held-out accuracy against predicting the training mean."""
 
 import math
