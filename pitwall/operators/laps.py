@@ -75,11 +75,29 @@ def lap_anchor_micros(lap_start="lap_start", lap_end="lap_end", lap_time_ms="lap
                       end_us)
 
 
+def hot_buckets(laps: DataFrame, part: Sequence[str], max_rows_per_task: int,
+                broadcast_limit: int = 200_000) -> tuple[DataFrame | None, bool]:
+    """Time buckets holding more than ``max_rows_per_task`` laps, with the number of
+    splits each needs (``_k``). Returns (table or None when there is none, broadcastable).
+
+    There are at most ``rows / max_rows_per_task`` such buckets, so the table is small by
+    construction; its size is still counted before it is broadcast.
+    """
+    counts = laps.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (counts.filter(F.col("_n") > max_rows_per_task)
+           .select(*part, F.ceil(F.col("_n") / F.lit(max_rows_per_task)).cast("int").alias("_k")))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return None, True
+    return hot, n_hot <= broadcast_limit
+
+
 def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[str],
                    bucket_seconds: int = 900,
                    lap_start: str = "lap_start", lap_end: str = "lap_end",
                    lap_time_ms: str = "lap_time_ms", sample_time: str = "sample_time",
-                   fields=WEATHER_FIELDS, keep_sample_time: bool = False) -> DataFrame:
+                   fields=WEATHER_FIELDS, keep_sample_time: bool = False,
+                   max_rows_per_task: int | None = 1_000_000) -> DataFrame:
     """As-of match of each lap to one weather sample of the same session.
 
     The match is the first sample with ``anchor <= t <= lap_end`` (anchor as in
@@ -95,8 +113,11 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
        lap's own bucket has none on that side.
 
     Window partitions are bounded by the rows of one time bucket, so a session with a huge
-    share of the laps is spread over many tasks. Repeated samples count once. Every lap
-    keeps exactly one output row; unmatched laps get NULL readings. NaN readings become NULL.
+    share of the laps is spread over many tasks. A bucket that still holds more than
+    ``max_rows_per_task`` laps is salted: its laps are split by a hash into ``k`` parts and
+    its samples are copied into each part (samples are few per bucket), so every part
+    still sees all of the bucket's samples. Repeated samples count once. Every lap keeps
+    exactly one output row; unmatched laps get NULL readings. NaN readings become NULL.
     """
     session_keys = list(session_keys)
     width = int(bucket_seconds) * 1_000_000
@@ -122,10 +143,24 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
     sample_side = s.select(*session_keys, "_b", "_t", F.lit(1).alias("_kind"),
                            F.lit(None).cast(lap_side.schema["_lap"].dataType).alias("_lap"),
                            sample_struct.alias("_s"))
-    both = lap_side.unionByName(sample_side)
     part = session_keys + ["_b"]
-    fwd = Window.partitionBy(*part).orderBy(F.col("_t").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    bwd = Window.partitionBy(*part).orderBy(F.col("_t").desc(), F.col("_kind").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hot, small = (None, True) if max_rows_per_task is None else hot_buckets(l, part, max_rows_per_task)
+    if hot is not None:
+        hot = F.broadcast(hot) if small else hot
+        k = F.coalesce(F.col("_k"), F.lit(1))
+        lap_side = (lap_side.join(hot, part, "left")
+                    .withColumn("_salt", F.pmod(F.xxhash64(F.col("_lap")), k).cast("int")).drop("_k"))
+        sample_side = (sample_side.join(hot, part, "left")
+                       .withColumn("_salt", F.explode(F.sequence(F.lit(0), k - 1))).drop("_k"))
+    else:
+        lap_side = lap_side.withColumn("_salt", F.lit(0))
+        sample_side = sample_side.withColumn("_salt", F.lit(0))
+    both = lap_side.unionByName(sample_side)
+    window_part = part + ["_salt"]
+    fwd = Window.partitionBy(*window_part).orderBy(F.col("_t").asc(), F.col("_kind").asc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    bwd = Window.partitionBy(*window_part).orderBy(F.col("_t").desc(), F.col("_kind").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
     near = (both
             .withColumn("_prev", F.last("_s", ignorenulls=True).over(fwd))
             .withColumn("_next", F.last("_s", ignorenulls=True).over(bwd))

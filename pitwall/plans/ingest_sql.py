@@ -83,7 +83,10 @@ LAPS_WITH = "WITH " + ",".join([LAP_VERSIONS_CTE, RACE_LAPS_CTE, QUICK_LAPS_CTE,
 
 INGEST_LAPS = LAPS_WITH + "\nSELECT * FROM lap_table"
 
-LATEST_LAP_VERSIONS = "WITH " + LAP_VERSIONS_CTE + "\nSELECT * FROM lap_versions"
+LATEST_LAP_VERSIONS = "WITH " + LAP_VERSIONS_CTE + """
+SELECT * REPLACE (lap_start AT TIME ZONE 'UTC' AS lap_start, lap_end AT TIME ZONE 'UTC' AS lap_end,
+                  ingested_at AT TIME ZONE 'UTC' AS ingested_at)
+FROM lap_versions"""
 
 QUICK_LAPS = "WITH " + LAP_VERSIONS_CTE + """,
 mins AS (SELECT series_id, season, event_name, session_type, min(lap_time_ms) AS min_ms FROM lap_versions GROUP BY ALL)

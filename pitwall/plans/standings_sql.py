@@ -60,7 +60,7 @@ STANDINGS_WITH = "WITH " + SNAPSHOTS_CTE
 INGEST_DRIVER_STANDINGS = STANDINGS_WITH + "\nSELECT * FROM driver_st"
 INGEST_CONSTRUCTOR_STANDINGS = STANDINGS_WITH + "\nSELECT * FROM team_st"
 FLATTEN_STANDINGS = """
-SELECT snapshot_id, series_id, season, round_after, kind, fetched_at,
+SELECT snapshot_id, series_id, season, round_after, kind, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
        e.position AS position, e.points AS points, e.wins AS wins, e.code AS code
 FROM (SELECT *, unnest(content[1]) AS e FROM standings_snapshots)"""
 QUARANTINE_STANDINGS = STANDINGS_WITH + """

@@ -50,13 +50,16 @@ def test_bucketed_match_equals_brute_force(spark):
     lap_df = spark.createDataFrame(laps, LAP_SCHEMA)
     sample_df = spark.createDataFrame(samples, SAMPLE_SCHEMA)
     keys = ["series_id", "season", "event_name", "session_type"]
-    for bucket in (60, 900, 3600):
-        got = attach_weather(lap_df, sample_df, keys, bucket, keep_sample_time=True).collect()
+    # The smallest row limit splits nearly every bucket, so salting is checked as well.
+    for bucket, limit in ((60, None), (900, 1_000_000), (3600, 1_000_000), (3600, 3), (900, 2)):
+        got = attach_weather(lap_df, sample_df, keys, bucket, keep_sample_time=True,
+                             max_rows_per_task=limit).collect()
         want = brute_force(laps, samples)
         assert len(got) == len(laps)
         for r in got:
             key = (r["series_id"], r["season"], r["event_name"], r["session_type"], r["driver"], r["lap_number"])
             expected = want[key]
-            assert (r["sample_time"].replace(tzinfo=timezone.utc) if r["sample_time"] else None) == expected, (bucket, key)
+            assert (r["sample_time"].replace(tzinfo=timezone.utc) if r["sample_time"] else None) == expected, \
+                (bucket, limit, key)
             if expected is None:
                 assert r["TrackTemp"] is None and r["Rainfall"] is None
