@@ -117,3 +117,18 @@ def top_k_features(shares: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("model").orderBy(F.col("importance").desc_nulls_last(), F.col("feature").asc())
     return (shares.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("model", "rank", "feature", "importance"))
+
+
+def formatted_report(report: DataFrame) -> DataFrame:
+    """The per-event report as text for people: upper-cased event, ``P<n>`` position and
+    HIT or MISS."""
+    return report.select(*EVENT, F.upper(F.col("EventName")).alias("Event"), "model", "Actual_Driver", "Pick_Driver",
+                         F.concat(F.lit("P"), F.col("Pick_Position").cast("string")).alias("Pick_Label"),
+                         F.when(F.col("Hit"), F.lit("HIT")).otherwise(F.lit("MISS")).alias("Status"))
+
+
+def formatted_leaderboard(board: DataFrame) -> DataFrame:
+    """Leaderboard with display rounding: errors to 2 decimals, accuracies to 1."""
+    return board.select("model", F.round("overall_mae", 2).alias("overall_mae"), F.round("pick_mae", 2).alias("pick_mae"),
+                        "pole_hits", F.round("pole_accuracy", 1).alias("pole_accuracy"),
+                        F.round("top3_accuracy", 1).alias("top3_accuracy"))

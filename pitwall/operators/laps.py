@@ -168,12 +168,15 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
 
     # 2. neighbours from other buckets of the same session
     summary = s.groupBy(*part).agg(F.min(sample_struct).alias("_first"), F.max(sample_struct).alias("_last"))
-    lap_buckets = l.select(*part).distinct().select(*part, F.lit(0).alias("_kind"),
-                                                    F.lit(None).cast(summary.schema["_first"].dataType).alias("_first"),
-                                                    F.lit(None).cast(summary.schema["_last"].dataType).alias("_last"))
+    no_sample = F.lit(None).cast(summary.schema["_first"].dataType)
+    lap_buckets = l.select(*part).distinct().select(*part, F.lit(0).alias("_kind"), no_sample.alias("_first"),
+                                                    no_sample.alias("_last"))
     buckets = lap_buckets.unionByName(summary.withColumn("_kind", F.lit(1)))
-    up = Window.partitionBy(*session_keys).orderBy(F.col("_b").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    down = Window.partitionBy(*session_keys).orderBy(F.col("_b").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    # A lap-bucket row sorts before the same bucket's sample row both ways, so "before it"
+    # means strictly earlier buckets going up and strictly later buckets going down.
+    by_session = Window.partitionBy(*session_keys)
+    up = by_session.orderBy(F.col("_b").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down = by_session.orderBy(F.col("_b").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
     fallback = (buckets
                 .withColumn("_prev_b", F.last("_last", ignorenulls=True).over(up))
                 .withColumn("_next_b", F.last("_first", ignorenulls=True).over(down))

@@ -142,7 +142,9 @@ def train_and_evaluate_frame(spark: SparkSession, features: DataFrame, inputs: D
     stored_report = spark.read.parquet(f"{out_dir}/event_report")
     ev.hit_matrix(stored_report, MODEL_NAMES).write.mode("overwrite").parquet(f"{out_dir}/hit_matrix")
     ev.position_label_matrix(stored_report, MODEL_NAMES).write.mode("overwrite").parquet(f"{out_dir}/position_labels")
+    ev.formatted_report(stored_report).write.mode("overwrite").parquet(f"{out_dir}/event_report_text")
     board = ev.leaderboard(stored)
+    ev.formatted_leaderboard(board).write.mode("overwrite").parquet(f"{out_dir}/leaderboard_text")
     return board.withColumn("pole_hits", F.col("pole_hits").cast("int"))
 
 

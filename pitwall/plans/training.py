@@ -16,13 +16,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from pitwall.config import DEFAULT, RacingConfig
 from pitwall.operators.evaluation import feature_shares, top_k_features
+from pitwall.operators.lookup import sorted_codes
 from pitwall.plans.features import feature_table
 from pitwall.session import checkpoint_dir
 
@@ -92,9 +93,7 @@ def category_codes_frame(features: DataFrame, columns=CODED_COLUMNS) -> DataFram
     trees can use names as numbers. Each column is coded on its own."""
     pairs = features.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                                                 for c in columns])).alias("p")).select("p.*")
-    distinct = pairs.filter(F.col("value").isNotNull()).distinct()
-    w = F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("value").asc()))
-    return distinct.withColumn("code", (w - 1).cast("int"))
+    return sorted_codes(pairs, "column_name", "value")
 
 
 def model_inputs_frame(features: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:

@@ -48,3 +48,18 @@ def test_importance_shares(spark):
     assert shares == {("a", "x"): 0.75, ("a", "y"): 0.25, ("b", "x"): None, ("b", "y"): None}
     top = ev.top_k_features(ev.feature_shares(imp), 1).collect()
     assert {(r["model"], r["feature"]) for r in top} == {("a", "x"), ("b", "x")}
+
+
+def test_formatted_report_and_decoding(spark):
+    from pitwall.operators.lookup import decode_codes, sorted_codes
+
+    report = spark.createDataFrame([(1, "Küstenring GP", "m", "A", "B", 3, False)],
+                                   "series_id bigint, EventName string, model string, Actual_Driver string, "
+                                   "Pick_Driver string, Pick_Position int, Hit boolean")
+    row = ev.formatted_report(report).first()
+    assert (row["Event"], row["Pick_Label"], row["Status"]) == ("KÜSTENRING GP", "P3", "MISS")
+    names = spark.createDataFrame([("Driver", "B"), ("Driver", "A")], "column_name string, value string")
+    codes = sorted_codes(names, "column_name", "value")
+    coded = spark.createDataFrame([(1.0,), (0.0,), (7.0,)], "c double")
+    assert {r["c"]: r["Driver"] for r in decode_codes(coded, "c", codes, "Driver", "Driver").collect()} == \
+        {1.0: "B", 0.0: "A", 7.0: None}

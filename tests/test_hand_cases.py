@@ -150,3 +150,15 @@ def test_unlisted_event_gets_no_track_type(spark):
                     ("high_aero", "street"), "Track")
     got = {r["EventName"]: (r["Track_high_aero"], r["Track_street"]) for r in typed.collect()}
     assert got == {"Listed": (0, 1), "Unlisted": (0, 0), "listed": (0, 0)}
+
+
+def test_sorted_codes_follow_code_points_across_partitions(spark):
+    from pitwall.operators.lookup import sorted_codes
+
+    values = ["b", "a", "B", "é", "e", "Z", "a"] + [f"v{i:03d}" for i in range(200)]
+    df = spark.createDataFrame([("x", v) for v in values] + [("y", "q"), ("y", "p"), ("y", None)],
+                               "column_name string, value string").repartition(7)
+    got = {(r["column_name"], r["value"]): r["code"] for r in sorted_codes(df, "column_name", "value").collect()}
+    xs = sorted(set(values), key=lambda s: [ord(c) for c in s])
+    assert {v: got[("x", v)] for v in xs} == {v: i for i, v in enumerate(xs)}
+    assert (got[("y", "p")], got[("y", "q")]) == (0, 1) and ("y", None) not in got

@@ -71,3 +71,14 @@ def test_load_report_lists_missing_sessions(spark, small_dir):
     records = read_table(spark, small_dir, "lap_records")
     report = lap_load_report(calendar, records, lap_table(spark, small_dir))
     assert report.filter(F.col("status") == "missing").count() > 0
+
+
+def test_standings_ingest_writes_both_tables_and_reports_rejects(spark, small_dir):
+    from pitwall.plans.standings import run_standings_ingest
+    from pitwall.sources.standings import quarantine_snapshots
+
+    drivers, teams = new_work_path(spark, "drivers"), new_work_path(spark, "teams")
+    rejects = run_standings_ingest(spark, small_dir, drivers, teams)
+    snaps = read_table(spark, small_dir, "standings_snapshots")
+    assert spark_rows(rejects) == spark_rows(quarantine_snapshots(snaps))
+    assert spark.read.parquet(drivers).count() > 0 and spark.read.parquet(teams).count() > 0
