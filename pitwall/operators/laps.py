@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null
+from pitwall.session import checkpoint_dir
 
 
 def event_rounds(calendar: DataFrame, keys: Sequence[str] = ("series_id", "season", "event_name"),
@@ -75,16 +76,16 @@ def lap_anchor_micros(lap_start="lap_start", lap_end="lap_end", lap_time_ms="lap
                       end_us)
 
 
-def hot_buckets(laps: DataFrame, part: Sequence[str], max_rows_per_task: int,
+def hot_buckets(bucket_counts: DataFrame, part: Sequence[str], max_rows_per_task: int,
                 broadcast_limit: int = 200_000) -> tuple[DataFrame | None, bool]:
     """Time buckets holding more than ``max_rows_per_task`` laps, with the number of
-    splits each needs (``_k``). Returns (table or None when there is none, broadcastable).
+    splits each needs (``_k``), from a table of lap counts per bucket (``_n``). Returns
+    (table or None when there is none, whether it may be broadcast).
 
     There are at most ``rows / max_rows_per_task`` such buckets, so the table is small by
     construction; its size is still counted before it is broadcast.
     """
-    counts = laps.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (counts.filter(F.col("_n") > max_rows_per_task)
+    hot = (bucket_counts.filter(F.col("_n") > max_rows_per_task)
            .select(*part, F.ceil(F.col("_n") / F.lit(max_rows_per_task)).cast("int").alias("_k")))
     n_hot = hot.count()
     if n_hot == 0:
@@ -144,7 +145,13 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
                            F.lit(None).cast(lap_side.schema["_lap"].dataType).alias("_lap"),
                            sample_struct.alias("_s"))
     part = session_keys + ["_b"]
-    hot, small = (None, True) if max_rows_per_task is None else hot_buckets(l, part, max_rows_per_task)
+    # Lap count per (session, bucket): one pass over the laps, one small table that serves
+    # both the salting decision and the list of lap buckets of the fallback in step 2.
+    bucket_counts = l.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    if max_rows_per_task is not None:
+        checkpoint_dir(laps.sparkSession)
+        bucket_counts = bucket_counts.checkpoint(eager=True)
+    hot, small = (None, True) if max_rows_per_task is None else hot_buckets(bucket_counts, part, max_rows_per_task)
     if hot is not None:
         hot = F.broadcast(hot) if small else hot
         k = F.coalesce(F.col("_k"), F.lit(1))
@@ -169,8 +176,8 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
     # 2. neighbours from other buckets of the same session
     summary = s.groupBy(*part).agg(F.min(sample_struct).alias("_first"), F.max(sample_struct).alias("_last"))
     no_sample = F.lit(None).cast(summary.schema["_first"].dataType)
-    lap_buckets = l.select(*part).distinct().select(*part, F.lit(0).alias("_kind"), no_sample.alias("_first"),
-                                                    no_sample.alias("_last"))
+    lap_buckets = bucket_counts.select(*part, F.lit(0).alias("_kind"), no_sample.alias("_first"),
+                                       no_sample.alias("_last"))
     buckets = lap_buckets.unionByName(summary.withColumn("_kind", F.lit(1)))
     # A lap-bucket row sorts before the same bucket's sample row both ways, so "before it"
     # means strictly earlier buckets going up and strictly later buckets going down.

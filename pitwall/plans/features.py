@@ -122,6 +122,20 @@ def feature_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEF
                                      read_table(spark, base_dir, "team_map"), config, materialize)
 
 
+def feature_table_from_store(spark: SparkSession, lap_table_path: str, driver_standings_path: str,
+                             constructor_standings_path: str, lookups_dir: str,
+                             config: RacingConfig = DEFAULT) -> DataFrame:
+    """The feature table from stored tables: the lap table written by the lap ingest and
+    the two standings tables written by the standings ingest (``lookups_dir`` holds
+    ``track_types`` and ``team_map``). Only the columns the features use are scanned, and
+    a season filter on the result reaches the lap table's season partitions."""
+    laps = spark.read.parquet(lap_table_path).select(*FEATURE_LAP_COLUMNS)
+    return build_feature_table_frame(laps, spark.read.parquet(driver_standings_path),
+                                     spark.read.parquet(constructor_standings_path),
+                                     read_table(spark, lookups_dir, "track_types"),
+                                     read_table(spark, lookups_dir, "team_map"), config)
+
+
 # ---------------------------------------------------------------- jobs
 
 

@@ -146,7 +146,8 @@ def attach_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every latest lap version with its as-of weather sample."""
     records = read_table(spark, base_dir, "lap_records").select(*RAW_LAP_KEY, "lap_start", "lap_end", "lap_time_ms",
                                                                 "ingested_at")
-    matched = attach_weather_op(lap_versions_frame(records).drop("ingested_at"),
+    versions = materialize_table(lap_versions_frame(records).drop("ingested_at"), "lap_versions")
+    matched = attach_weather_op(versions,
                                 read_table(spark, base_dir, "weather_samples"), RAW_SESSION,
                                 DEFAULT.weather_bucket_seconds, keep_sample_time=True)
     return matched.select(*RAW_LAP_KEY, "sample_time", *WEATHER_COLUMNS)

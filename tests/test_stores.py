@@ -82,3 +82,15 @@ def test_standings_ingest_writes_both_tables_and_reports_rejects(spark, small_di
     snaps = read_table(spark, small_dir, "standings_snapshots")
     assert spark_rows(rejects) == spark_rows(quarantine_snapshots(snaps))
     assert spark.read.parquet(drivers).count() > 0 and spark.read.parquet(teams).count() > 0
+
+
+def test_features_from_stored_tables_equal_features_from_feeds(spark, small_dir):
+    from pitwall.plans.features import feature_table, feature_table_from_store
+    from pitwall.plans.standings import run_standings_ingest
+
+    laps_path = new_work_path(spark, "laps")
+    run_lap_ingest(spark, small_dir, laps_path)
+    drivers, teams = new_work_path(spark, "drivers"), new_work_path(spark, "teams")
+    run_standings_ingest(spark, small_dir, drivers, teams)
+    stored = feature_table_from_store(spark, laps_path, drivers, teams, small_dir)
+    assert spark_rows(stored) == spark_rows(feature_table(spark, small_dir))
