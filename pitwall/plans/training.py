@@ -127,8 +127,9 @@ def fit_model(inputs: DataFrame, spec: ModelSpec, config: RacingConfig = DEFAULT
     """
     checkpoint_dir(inputs.sparkSession)
     vec = to_vectors(inputs, config.missing_value)
-    # Rows in key order, so sampling inside the trees sees the same partitions on every run.
-    train = (vec.filter(F.col("split") == "train").orderBy(*KEY).select("features_vec", "label")
+    # Rows in key order inside each partition, so sampling inside the trees sees the same
+    # rows in the same order on every run (a sort per partition, no extra shuffle).
+    train = (vec.filter(F.col("split") == "train").sortWithinPartitions(*KEY).select("features_vec", "label")
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         model = spec.estimator().fit(train)

@@ -10,7 +10,6 @@ replayed batch changes nothing; progress lives in the stream's checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.plans.lap_store import read_partitioned, replace_keys
 from pitwall.session import new_work_path, path_exists

@@ -1,6 +1,5 @@
 """Small hand-worked cases for the feature operators, including the easy-to-get-wrong ones."""
 
-from pyspark.sql import functions as F
 
 from pitwall.config import WEEKEND
 from pitwall.operators.history import clean_rounds, lagged_mean, momentum, points_history, prior_year

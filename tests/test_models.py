@@ -52,3 +52,11 @@ def test_all_presets_are_registered():
     for m in MODELS[1:]:
         params = dict(m.params)
         assert (params["maxIter"], params["stepSize"], params["maxDepth"]) == (150, 0.05, 4)
+
+
+def test_fits_are_reproducible(prepared):
+    _, inputs = prepared
+    spec = model_by_name("Random Forest")
+    first = {tuple(r[:6]): r["Raw_Prediction"] for r in fit_model(inputs, spec)[1].collect()}
+    second = {tuple(r[:6]): r["Raw_Prediction"] for r in fit_model(inputs, spec)[1].collect()}
+    assert first == second

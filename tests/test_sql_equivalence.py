@@ -1,7 +1,5 @@
 """Every deterministic job equals its DuckDB statement on the landed tables."""
 
-import os
-
 import pytest
 
 from compare import assert_same
