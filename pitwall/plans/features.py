@@ -19,7 +19,7 @@ from pitwall.operators.session_metrics import (driver_session_level, session_piv
 from pitwall.operators.versions import keep_first
 from pitwall.plans.ingest import FEATURE_LAP_COLUMNS, lap_table
 from pitwall.plans.standings import (constructor_standings_frame, driver_points_frame,
-                                     driver_standings_frame, team_points_frame)
+                                     driver_standings_frame, standings_frames, team_points_frame)
 from pitwall.sources.tables import read_table
 
 WEEKEND_CARRY = ("IsSprint", "WeekendRainFlag", "AvgPreQualiTemp", "MaxSpeedST", "RoundNumber")
@@ -114,10 +114,9 @@ def build_feature_table_frame(laps: DataFrame, driver_standings: DataFrame, cons
 def feature_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEFAULT,
                   materialize: bool = True) -> DataFrame:
     """The feature table from the landed tables in ``base_dir``."""
-    snaps = read_table(spark, base_dir, "standings_snapshots")
+    drivers, constructors = standings_frames(read_table(spark, base_dir, "standings_snapshots"))
     laps = lap_table(spark, base_dir, config, materialize=materialize, columns=FEATURE_LAP_COLUMNS)
-    return build_feature_table_frame(laps,
-                                     driver_standings_frame(snaps), constructor_standings_frame(snaps),
+    return build_feature_table_frame(laps, drivers, constructors,
                                      read_table(spark, base_dir, "track_types"),
                                      read_table(spark, base_dir, "team_map"), config, materialize)
 

@@ -26,6 +26,15 @@ def constructor_standings_frame(snapshots: DataFrame) -> DataFrame:
     return standings_rows(snapshots, "constructor", "TeamName").select(*CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
+def standings_frames(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(driver standings, constructor standings) from one resolution of both kinds, so the
+    two share their shuffles instead of each scanning and aggregating the snapshots."""
+    both = standings_rows(snapshots, None)
+    drivers = both.filter(F.col("kind") == "driver").withColumnRenamed("code", "Driver")
+    teams = both.filter(F.col("kind") == "constructor").withColumnRenamed("code", "TeamName")
+    return drivers.select(*DRIVER_STANDINGS_COLUMNS), teams.select(*CONSTRUCTOR_STANDINGS_COLUMNS)
+
+
 def driver_points_frame(driver_standings: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
     """Driver standings with points_in_round, driver_points_last_3 and the table's CleanRound."""
     hist = points_history(driver_standings, "Driver", "driver_points_last_3", config.points_window)
