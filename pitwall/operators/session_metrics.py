@@ -76,7 +76,7 @@ def with_weekend_conditions(summary: DataFrame, config: RacingConfig = DEFAULT,
                             session_col: str = "SessionType", year: str = "Year") -> DataFrame:
     """Add weekend-level columns to a :func:`team_session_summary` with windows over the weekend.
 
-    IsSprint: 1 when any lap of the weekend is from a sprint session (judged from the laps
+    IsSprint: 1 when any lap of the weekend is from a sprint session (as seen in the laps
     loaded). MaxSpeedST: the driver's top speed over the weekend. With weather columns:
     WeekendRainFlag (1 when any lap had rain, NULL rain counts as none) and AvgPreQualiTemp,
     the mean track temperature of the last session before qualifying (FP3 on conventional
