@@ -21,3 +21,12 @@ def test_lap_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema" in text or "FileScan" in text
     scan = [line for line in text.splitlines() if "FileScan parquet" in line and "lap_records" in line]
     assert scan and all("compound" not in line and "speed_st" not in line for line in scan)
+
+
+def test_no_pairwise_joins_in_ingest_and_features(spark, small_dir):
+    from pitwall.plans.ingest import ingest_laps
+
+    for df in (ingest_laps(spark, small_dir), feature_table(spark, small_dir)):
+        df.count()
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
