@@ -51,10 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    folder = tempfile.mkdtemp(prefix="pitwall-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="pitwall-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
@@ -76,7 +74,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-
 def materialize_table(df, name: str):
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
