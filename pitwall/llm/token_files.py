@@ -44,11 +44,11 @@ def pack(documents: list[np.ndarray]) -> list[bytes]:
     held[(first_block + blocks - 1)[filled]] = (sizes - (blocks - 1) * BLOCK)[filled]
 
     # choice: for every id the first selector whose next ids all fit; ids past a block's end
-    # count as zero.
+    # count as zero. A width may come out one too large above 2**53, which is safe.
     room = np.zeros((total, BLOCK + COUNTS[0]), np.uint64)
     room[:, :BLOCK] = ids
+    widest = {1: np.frexp(room.astype(np.float64))[1].astype(np.uint8)}
     choice = np.zeros((total, BLOCK), np.int8)
-    widest = {1: room}
     for size in (2, 4, 8, 16, 32):
         half = widest[size // 2]
         widest[size] = np.maximum(half[:, :-(size // 2)], half[:, size // 2:])
@@ -56,7 +56,7 @@ def pack(documents: list[np.ndarray]) -> list[bytes]:
         count = COUNTS[selector - 1]
         half = 1 << (count.bit_length() - 1)
         largest = np.maximum(widest[half][:, :BLOCK], widest[half][:, count - half:count - half + BLOCK])
-        choice[largest < np.uint64(1 << (60 // count))] = selector
+        np.putmask(choice, largest <= 60 // count, selector)
 
     words, owner = [], []
     open_, at = np.arange(total), np.zeros(total, np.int64)
@@ -97,34 +97,35 @@ def pack(documents: list[np.ndarray]) -> list[bytes]:
 
 def unpack(records: list[bytes]) -> list[np.ndarray]:
     """The ids of each record; the inverse of ``pack``."""
-    out = []
-    for record in records:
-        size = int(np.frombuffer(record, "<u8", 1)[0])
-        blocks = -(-size // BLOCK)
-        offsets = np.frombuffer(record, "<u4", blocks + 1, 8).astype(np.int64)
-        words = np.frombuffer(record, "<u8", -1, 8 + 4 * (blocks + 1))
-        selector = (words >> np.uint64(60)).astype(np.int64)
-        plain = np.zeros(len(words), bool)
-        if (selector == 0).any():
-            # A word after an escape is a plain id, whatever its upper bits say.
-            for k in np.flatnonzero(selector == 0):
-                if not plain[k]:
-                    plain[k + 1] = True
-        count = np.where(plain, 1, np.array((0, *COUNTS))[np.minimum(selector, len(COUNTS))])
-        before = np.concatenate([[0], np.cumsum(count)])
-        # A block's last word may have zeros over, so blocks are unpacked into wider rows.
-        block_of = np.repeat(np.arange(blocks), np.diff(offsets))
-        place = before[:-1] - before[offsets[:-1]][block_of] + block_of * (BLOCK + COUNTS[0])
-        room = np.zeros(blocks * (BLOCK + COUNTS[0]), np.uint64)
-        for s in np.unique(selector[~plain & (selector > 0)]):
-            mine = np.flatnonzero((selector == s) & ~plain)
-            n, bits = COUNTS[s - 1], 60 // COUNTS[s - 1]
-            shifts = (np.arange(n) * bits).astype(np.uint64)
-            room[place[mine][:, None] + np.arange(n)] = (words[mine][:, None] >> shifts) & np.uint64((1 << bits) - 1)
-        room[place[plain]] = words[plain]
-        ids = room.reshape(blocks, BLOCK + COUNTS[0])[:, :BLOCK].ravel()
-        out.append(ids[:size])
-    return out
+    sizes = np.array([int.from_bytes(r[:8], "little") for r in records], np.int64)
+    blocks = -(-sizes // BLOCK)
+    if not blocks.sum():
+        return [np.zeros(0, np.uint64) for _ in records]
+    heads = [np.frombuffer(r, "<u4", n + 1, 8).astype(np.int64) for r, n in zip(records, blocks.tolist())]
+    words = np.concatenate([np.frombuffer(r, "<u8", -1, 12 + 4 * n) for r, n in zip(records, blocks.tolist())])
+    per_block = np.concatenate([np.diff(h) for h in heads])
+    selector = (words >> np.uint64(60)).astype(np.int64)
+    plain = np.zeros(len(words), bool)
+    # A word after an escape is a plain id, whatever its upper bits say.
+    for k in np.flatnonzero(selector == 0).tolist():
+        if not plain[k]:
+            plain[k + 1] = True
+    count = np.where(plain, 1, np.array((0, *COUNTS, 0))[selector])
+    before = np.cumsum(count) - count
+    # A block's last word may have zeros over, so blocks are unpacked into wider rows.
+    width = BLOCK + COUNTS[0]
+    first = np.cumsum(per_block) - per_block
+    place = before + np.repeat(np.arange(len(per_block)) * width - before[first], per_block)
+    room = np.zeros(len(per_block) * width, np.uint64)
+    for s in np.unique(selector[~plain & (selector > 0)]):
+        mine = np.flatnonzero((selector == s) & ~plain)
+        bits = 60 // COUNTS[s - 1]
+        for k in range(COUNTS[s - 1]):
+            room[place[mine] + k] = (words[mine] >> np.uint64(k * bits)) & np.uint64((1 << bits) - 1)
+    room[place[plain]] = words[plain]
+    ids = room.reshape(-1, width)[:, :BLOCK].ravel()
+    starts = (np.cumsum(blocks) - blocks) * BLOCK
+    return [ids[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_OF_DOCUMENT) -> None:
