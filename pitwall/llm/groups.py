@@ -36,30 +36,40 @@ def meeting_blocks(rows: DataFrame, bucket: str, row_id: str, block_rows: int =
     )
 
 
-def each_group(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Yield the groups of a partition that is sorted by ``keys``, one frame per group."""
+def group_numbers(rows: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """0, 1, 2, ... for the runs of equal keys in sorted rows."""
+    change = np.zeros(len(rows), np.int64)
+    for key in keys:
+        values = rows[key].to_numpy()
+        change[1:] |= values[1:] != values[:-1]
+    return np.cumsum(change)
+
+
+def whole_groups(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Cut a partition that is sorted by ``keys`` anew, so that no group spans two frames."""
     left: list[pd.DataFrame] = []
     for batch in batches:
         if not len(batch):
             continue
-        values = [batch[k].to_numpy() for k in keys]
-        change = np.zeros(len(batch), bool)
-        for v in values:
-            change[1:] |= v[1:] != v[:-1]
-        cuts = np.flatnonzero(change).tolist()
-        if left and any(left[-1][k].iloc[-1] != v[0] for k, v in zip(keys, values)):
-            yield left[0] if len(left) == 1 else pd.concat(left, ignore_index=True)
+        group = group_numbers(batch, keys)
+        if left and any(left[-1][k].iloc[-1] != batch[k].iloc[0] for k in keys):
+            yield pd.concat(left, ignore_index=True)
+            left = []
+        last = int(np.searchsorted(group, group[-1]))
+        if last:
+            yield pd.concat([*left, batch.iloc[:last]], ignore_index=True)
             left = []
-        start = 0
-        for cut in cuts:
-            piece = batch.iloc[start:cut]
-            if left:
-                piece, left = pd.concat([*left, piece], ignore_index=True), []
-            yield piece
-            start = cut
-        left.append(batch.iloc[start:])
+        left.append(batch.iloc[last:])
     if left:
-        yield left[0] if len(left) == 1 else pd.concat(left, ignore_index=True)
+        yield pd.concat(left, ignore_index=True)
+
+
+def each_group(batches: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Yield the groups of a partition that is sorted by ``keys``, one frame per group."""
+    for rows in whole_groups(batches, keys):
+        cuts = np.flatnonzero(np.diff(group_numbers(rows, keys))) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(rows)]):
+            yield rows.iloc[start:end]
 
 
 def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.groups import cover_links, each_group, meeting_blocks
+from pitwall.llm.groups import cover_links, group_numbers, meeting_blocks, whole_groups
 from pitwall.session import materialize_table
 from pitwall.sources.tables import read_table
 
@@ -50,50 +50,70 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each word: A-Z lower-cased, parted by ASCII white space."""
-    plain = b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split())
-    if not plain:
-        return np.zeros(0, np.uint64)
-    data = np.frombuffer(plain, np.uint8)
+def _powers(n: int, known: list[np.ndarray] = []) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the word hash's base and of its inverse; kept per worker."""
+    if not known or len(known[0]) < n:
+        bases = [np.full(max(n, 1 << 20), base) for base in (_STEP, _BACK)]
+        for base in bases:
+            base[0] = 1
+        known[:] = [np.cumprod(base) for base in bases]
+    return known[0][:n], known[1][:n]
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts, and the number of words of each text. A-Z are
+    lower-cased, and ASCII white space parts words."""
+    plain = [b" ".join((t or "").encode("utf-8", "surrogatepass").lower().split()) for t in texts]
+    counts = np.array([p.count(b" ") + 1 if p else 0 for p in plain], np.int64)
+    data = np.frombuffer(b" ".join(p for p in plain if p), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.uint64), counts
     blanks = np.flatnonzero(data == 32)
-    starts, ends = np.concatenate([[0], blanks + 1]), np.append(blanks, len(plain))
-    powers = np.full(len(data), _STEP)
-    powers[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.cumprod(powers) * (data + np.uint64(1)))])
-    back = np.full(len(data), _BACK)
-    back[0] = 1
-    return _mix((sums[ends] - sums[starts]) * np.cumprod(back)[starts])
-
-
-def paragraphs(text: str | None, bands: int = 0) -> dict[str, np.ndarray]:
-    """Cut a text into paragraphs: ``first`` word, number of ``words``, ``content`` hash,
-    the ``shingles`` of all paragraphs with their ``offsets``, and ``bands`` MinHash keys.
-    Paragraphs shorter than a shingle are left out."""
-    words = word_hashes(text)
+    starts, ends = np.concatenate([[0], blanks + 1]), np.append(blanks, len(data))
+    powers, back = _powers(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(powers * (data + np.uint64(1)), out=sums[1:])
+    return _mix((sums[ends] - sums[starts]) * back[starts]), counts
+
+
+def paragraphs(texts: list[str | None], bands: int = 0) -> dict[str, np.ndarray]:
+    """Cut texts into paragraphs. Each has the position of its ``text``, its ``first`` word,
+    its number of ``words``, a ``content`` hash and ``bands`` MinHash ``keys``; the
+    ``shingles`` of paragraph i start at ``offsets[i]``. Paragraphs shorter than a shingle
+    are left out."""
+    words, counts = word_hashes(texts)
     n = len(words)
-    if n < SHINGLE_WORDS:
-        none = np.zeros(0, np.int64)
-        return {"first": none, "words": none, "content": none, "shingles": none.astype(np.uint64),
-                "offsets": none, "keys": np.zeros((bands, 0), np.int64)}
-    pairs = _mix(words + np.append(words[1:], np.uint64(0)) * np.uint64(3))
-    walls = np.full(REACH, np.iinfo(np.uint64).max)
-    walled = np.concatenate([walls, pairs, walls])
-    cut = np.ones(n, bool)
+    text_of = np.repeat(np.arange(len(texts)), counts)
+    text_start = (np.cumsum(counts) - counts)[counts > 0]
+    following = np.append(words[1:], np.uint64(0)) if n else words
+    following[text_start[1:] - 1] = 0
+    pairs = _mix(words + following * np.uint64(3))
+    # Walls between the texts, so that a text is cut alike whatever stands beside it.
+    place = np.arange(n) + REACH * (text_of + 1)
+    walled = np.full(n + REACH * (len(texts) + 1), np.iinfo(np.uint64).max)
+    walled[place] = pairs
+    cut = np.ones(len(walled) - 2 * REACH, bool)
+    middle = walled[REACH:len(walled) - REACH]
     for k in range(REACH):
-        cut &= (pairs < walled[k:k + n]) & (pairs <= walled[k + REACH + 1:k + REACH + 1 + n])
-    cut[0] = True
+        cut &= middle < walled[k:k + len(cut)]
+        cut &= middle <= walled[k + REACH + 1:k + REACH + 1 + len(cut)]
+    cut = cut[place - REACH]
+    cut[text_start] = True
     first = np.flatnonzero(cut)
     size = np.diff(np.append(first, n))
     long = size >= SHINGLE_WORDS
     first, size = first[long], size[long]
+    if not len(first):
+        none = np.zeros(0, np.int64)
+        return {"text": none, "first": none, "words": none, "content": none, "shingles": none.astype(np.uint64),
+                "offsets": none, "keys": np.zeros((bands, 0), np.int64)}
     every = np.zeros(n - SHINGLE_WORDS + 1, np.uint64)
     for k in range(SHINGLE_WORDS):
-        every = every * np.uint64(0x100000001B3) + words[k:k + len(every)]
-    every = _mix(every)
-    counts = size - SHINGLE_WORDS + 1
-    offsets = np.cumsum(counts) - counts
-    shingles = every[np.repeat(first - offsets, counts) + np.arange(counts.sum())]
+        every *= np.uint64(0x100000001B3)
+        every += words[k:k + len(every)]
+    runs = size - SHINGLE_WORDS + 1
+    offsets = np.cumsum(runs) - runs
+    shingles = _mix(every[np.repeat(first - offsets, runs) + np.arange(runs.sum())])
     content = _mix(np.add.reduceat(shingles, offsets) + size.astype(np.uint64))
     keys = np.zeros((bands, len(first)), np.uint64)
     for band in range(bands):
@@ -101,8 +121,19 @@ def paragraphs(text: str | None, bands: int = 0) -> dict[str, np.ndarray]:
             odd = _mix(np.array([band * BAND_ROWS + row + 1], np.uint64)) | np.uint64(1)
             least = np.minimum.reduceat(shingles * odd, offsets)
             keys[band] = _mix(keys[band] * np.uint64(31) + least + np.uint64(band))
-    return {"first": first, "words": size, "content": content.view(np.int64), "shingles": shingles,
-            "offsets": offsets, "keys": keys.view(np.int64)}
+    text = text_of[first]
+    return {"text": text, "first": first - (np.cumsum(counts) - counts)[text], "words": size,
+            "content": content.view(np.int64), "shingles": shingles, "offsets": offsets, "keys": keys.view(np.int64)}
+
+
+def in_parts(batch: pd.DataFrame, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
+    """Cut a batch of texts into runs of about so many characters."""
+    sizes = batch["text"].map(lambda t: len(t or "")).to_numpy()
+    part = np.cumsum(sizes) // chars
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.iloc[a:b]
 
 
 def paragraph_table(documents: DataFrame, bands: int) -> DataFrame:
@@ -114,26 +145,58 @@ def paragraph_table(documents: DataFrame, bands: int) -> DataFrame:
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k in range(0, len(batch), 500):
-                part = batch.iloc[k:k + 500]
-                found = [paragraphs(t, bands) for t in part["text"]]
-                sizes = [len(f["first"]) for f in found]
-                content = np.concatenate([f["content"] for f in found])
-                keys = np.concatenate([f["keys"] for f in found], axis=1).T
-                fresh = np.zeros(len(content), bool)
-                fresh[np.unique(content, return_index=True)[1]] = True
+            for part in in_parts(batch):
+                found = paragraphs(part["text"].to_list(), bands)
+                fresh = np.zeros(len(found["content"]), bool)
+                fresh[np.unique(found["content"], return_index=True)[1]] = True
                 yield pd.DataFrame({
-                    "doc_id": part["doc_id"].repeat(sizes).to_numpy(),
-                    "first_word": np.concatenate([f["first"] for f in found]),
-                    "n_words": np.concatenate([f["words"] for f in found]),
-                    "content": content,
-                    "keys": [row if f else None for row, f in zip(keys, fresh)],
+                    "doc_id": part["doc_id"].to_numpy()[found["text"]],
+                    "first_word": found["first"], "n_words": found["words"], "content": found["content"],
+                    "keys": [row if f else None for row, f in zip(found["keys"].T, fresh)],
                 })
 
     return documents.where("doc_id is not null").select("doc_id", "text").mapInPandas(
         cut, "doc_id long, first_word int, n_words int, content long, keys array<long>")
 
 
+def similar_in_groups(sets: list[np.ndarray], group: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join the rows of each group exactly as all pairs of similar rows would.
+
+    ``sets`` holds the rows' shingles, ``group`` their ascending group numbers. First all rows
+    are compared with the first of their group at once; only groups in which some row is not
+    similar to it are looked at one by one.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    # A set per row, whatever repeats: (row, shingle) once each.
+    order = np.lexsort((flat := np.concatenate(sets), owner))
+    flat, owner = flat[order], owner[order]
+    once = np.ones(len(flat), bool)
+    once[1:] = (flat[1:] != flat[:-1]) | (owner[1:] != owner[:-1])
+    flat, owner = flat[once].view(np.uint64), owner[once]
+    sizes = np.bincount(owner, minlength=len(sets))
+    head = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    own_head = head[np.cumsum(np.isin(np.arange(len(sets)), head)) - 1]
+    codes = _mix(flat + _mix(own_head.astype(np.uint64))[owner])
+    shared = np.bincount(owner[np.isin(codes, codes[own_head[owner] == owner])], minlength=len(sets))
+    near = shared >= similarity * (sizes + sizes[own_head] - shared) - 1e-9
+    linked = np.flatnonzero(near & (own_head != np.arange(len(sets))))
+    a, b = [own_head[linked]], [linked]
+    ends, starts = np.append(head[1:], len(sets)), np.concatenate([[0], np.cumsum(sizes)])
+    left = np.add.reduceat((~near).astype(np.int64), head)
+    for start, end in zip(head[(left > 0) & (ends - head > 2)], ends[(left > 0) & (ends - head > 2)]):
+        inside = slice(starts[start], starts[end])
+        rows, shingles = owner[inside] - start, flat[inside]
+
+        def similar(i: int) -> np.ndarray:
+            both = np.bincount(rows[np.isin(shingles, shingles[rows == i])], minlength=end - start)
+            return np.flatnonzero(both >= similarity * (sizes[start:end] + sizes[start + i] - both) - 1e-9)
+
+        x, y = cover_links(end - start, similar)
+        a.append(x + start)
+        b.append(y + start)
+    return np.concatenate(a), np.concatenate(b)
+
+
 def near_links(documents: DataFrame, table: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the contents of different paragraphs that are similar enough."""
     by_key = Window.partitionBy("key").orderBy("content")
@@ -149,31 +212,24 @@ def near_links(documents: DataFrame, table: DataFrame, similarity: float) -> Dat
 
     def read(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text, contents in zip(batch["text"], batch["wanted"]):
-                found = paragraphs(text)
+            for part in in_parts(batch):
+                found = paragraphs(part["text"].to_list())
+                asked = np.isin(found["content"], np.concatenate(part["wanted"].to_list()))
+                chosen = np.flatnonzero(asked)
+                chosen = chosen[np.unique(found["content"][chosen], return_index=True)[1]]
                 ends = np.append(found["offsets"][1:], len(found["shingles"]))
-                for k in np.flatnonzero(np.isin(found["content"], contents)):
-                    own = np.unique(found["shingles"][found["offsets"][k]:ends[k]])
-                    rows.append((found["content"][k], own.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["content", "shingles"])
+                shingles = found["shingles"].view(np.int64)
+                yield pd.DataFrame({"content": found["content"][chosen], "shingles": [
+                    shingles[a:b] for a, b in zip(found["offsets"][chosen].tolist(), ends[chosen].tolist())]})
 
     shingles = documents.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInPandas(
         read, "content long, shingles array<long>").dropDuplicates(["content"])
 
     def link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in each_group(batches, ["key", "block"]):
-            sets, ids = group["shingles"].to_list(), group["content"].to_numpy()
-            sizes = np.array([len(s) for s in sets])
-            flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-
-            def similar(i: int) -> np.ndarray:
-                both = np.bincount(owner[np.isin(flat, sets[i])], minlength=len(sets))
-                return np.flatnonzero(both >= similarity * (sizes + sizes[i] - both) - 1e-9)
-
-            a, b = cover_links(len(sets), similar)
-            if len(a):
-                yield pd.DataFrame({"a": ids[a], "b": ids[b]})
+        for rows in whole_groups(batches, ["key", "block"]):
+            a, b = similar_in_groups(rows["shingles"].to_list(), group_numbers(rows, ["key", "block"]), similarity)
+            ids = rows["content"].to_numpy()
+            yield pd.DataFrame({"a": ids[a], "b": ids[b]}).drop_duplicates()
 
     return (
         meeting_blocks(met.select("key", "content"), "key", "content").join(shingles, "content")
