@@ -116,29 +116,26 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     def deal(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for width, part in batch.groupby(batch["embedding"].map(len)):
+            for _, part in batch.groupby(batch["embedding"].map(len)):
                 found = buckets(unit_rows(part["embedding"]))
-                tables, probes = found.shape[1:]
-                yield pd.DataFrame({
-                    "point": part["point"].repeat(tables * probes).to_numpy(),
-                    "label": part["label"].repeat(tables * probes).to_numpy(),
-                    "width": width,
-                    "tab": np.tile(np.repeat(np.arange(tables), probes), len(part)),
-                    "bucket": found.ravel(),
-                })
-
-    kind = dict(points.dtypes)["label"]
-    dealt = points.select("point", "label", "embedding").mapInPandas(
-        deal, f"point long, label {kind}, width int, tab int, bucket long")
-    dealt = materialize_table(
-        dealt.select(F.struct("label", "width", "tab", "bucket").alias("place"), "point"), "vector-buckets")
+                yield part.assign(probes=list(found.reshape(len(part), -1)))
+
+    kind = dict(points.dtypes)
+    hashed = materialize_table(points.mapInPandas(
+        deal, f"label {kind['label']}, embedding {kind['embedding']}, point long, n long, probes array<long>"),
+        "vector-buckets")
+    probes = HASHES + 1
+    dealt = hashed.select("point", "label", F.size("embedding").alias("width"), F.posexplode("probes").alias("at", "bucket"))
+    dealt = dealt.select(
+        F.struct("label", "width", F.floor(F.col("at") / probes).cast("int").alias("tab"), "bucket").alias("place"), "point")
 
     def link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in each_group(batches, ["label", "width", "tab", "bucket", "block"]):
             x, ids, n = unit_rows(group["embedding"]), group["point"].to_numpy(), group["n"].to_numpy()
+            places = np.stack(group["probes"].to_numpy()).reshape(len(x), -1, probes)
             part = None if group["within"].iloc[0] else group["part"].to_numpy()
             links, label = np.zeros(len(x), np.int64), np.arange(len(x))
-            for i, j in new_pairs(x, buckets(x), part, group["tab"].iloc[0], group["bucket"].iloc[0], similarity):
+            for i, j in new_pairs(x, places, part, group["tab"].iloc[0], group["bucket"].iloc[0], similarity):
                 links += np.bincount(i, n[j], len(x)).astype(np.int64) + np.bincount(j, n[i], len(x)).astype(np.int64)
                 join_labels(label, i, j)
             found = np.flatnonzero(links)
@@ -146,7 +143,7 @@ def near_vectors(vectors: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     met = meeting_blocks(dealt, "place", "point").select("place.*", "point", "block", "part", "within")
     links = materialize_table(
-        met.join(points.drop("label"), "point").repartition("label", "width", "tab", "bucket", "block")
+        met.join(hashed.drop("label"), "point").repartition("label", "width", "tab", "bucket", "block")
         .sortWithinPartitions("label", "width", "tab", "bucket", "block")
         .mapInPandas(link, "a long, b long, links long"), "vector-links")
     groups = connected_components(links.select("a", "b"))

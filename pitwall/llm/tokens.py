@@ -55,7 +55,8 @@ class ChunkEncoder:
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks in one call, parted by a special token."""
-        ids = np.asarray(self.tokenizer.encode(self.mark.join(chunks), add_special_tokens=False).ids, np.uint32)
+        found = self.tokenizer.encode_batch_fast([self.mark.join(chunks)], add_special_tokens=False)[0]
+        ids = np.asarray(found.ids, np.uint32)
         ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
         if len(ends) != len(chunks):
             raise ValueError("a chunk holds a special token")
@@ -75,7 +76,9 @@ class ChunkEncoder:
 
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts of texts in which every border is safe."""
-        texts = pc.replace_substring_regex(texts, r"(\p{L})([.,])([ \n]|$)", "\\1\x00\\2\\3")
+        # Latin letters only: normalizing turns some others into a letter and a mark.
+        letters = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{17f}]"
+        texts = pc.replace_substring_regex(texts, rf"({letters})([.,])([ \n]|$)", "\\1\x00\\2\\3")
         if self.keeps_space:
             texts = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n\x00")
         else:
