@@ -22,10 +22,11 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("ingest-laps", help="replace the lap table and print the session report")
     p.add_argument("landed")
     p.add_argument("target")
-    p = sub.add_parser("ingest-standings", help="replace both standings tables and print rejected snapshots")
+    p = sub.add_parser("ingest-standings", help="replace both standings tables and count rejected snapshots")
     p.add_argument("landed")
     p.add_argument("drivers")
     p.add_argument("constructors")
+    p.add_argument("--rejected", help="write all rejected snapshots to this table")
     p = sub.add_parser("features", help="write the feature table from the stored tables")
     p.add_argument("laps")
     p.add_argument("drivers")
@@ -48,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest-standings":
         from pitwall.plans.standings import run_standings_ingest
 
-        run_standings_ingest(spark, args.landed, args.drivers, args.constructors).show(50, truncate=False)
+        rejected = run_standings_ingest(spark, args.landed, args.drivers, args.constructors)
+        if args.rejected:
+            rejected.write.mode("overwrite").parquet(args.rejected)
+        rejected.groupBy("kind", "reason").count().orderBy("kind", "reason").show(truncate=False)
     elif args.command == "features":
         from pitwall.plans.features import feature_table_from_store
 

@@ -28,11 +28,6 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def bool_to_int(c) -> Column:
-    """True/False/NULL to 1/0/NULL."""
-    return col_of(c).cast("int")
-
-
 def strip_space(c) -> Column:
     """Text without leading and trailing white space (spaces, tabs, line breaks)."""
     return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
@@ -48,8 +43,3 @@ def parse_decimal_text(c) -> Column:
 def is_decimal_text(c) -> Column:
     """True when the text, trimmed, reads as a finite decimal number; False for NULL."""
     return parse_decimal_text(c).isNotNull()
-
-
-def null_safe_min(*cols) -> Column:
-    """Least non-NULL value of the columns."""
-    return F.least(*[col_of(c) for c in cols])

@@ -45,11 +45,13 @@ def quick_laps(laps: DataFrame, session_keys: Sequence[str], time_ms_col: str =
     so a session holding a large share of the rows is never gathered into one task.
     """
     seconds = F.col(time_ms_col) / F.lit(1000.0)
+    # Compared in whole numbers, so that a lap exactly on the limit is out.
+    below = F.col(time_ms_col) * 1000 < F.col("_min_ms") * round(factor * 1000)
     mins = session_minimum(laps, session_keys, time_ms_col, "_min_ms")
     joined = laps.filter(F.col(time_ms_col).isNotNull()).join(mins, list(session_keys), "inner")
     min_seconds = F.col("_min_ms") / F.lit(1000.0)
     return (joined
-            .filter(seconds < F.lit(factor) * min_seconds)
+            .filter(below)
             .withColumn(time_col, seconds)
             .withColumn(min_col, min_seconds)
             .drop("_min_ms"))

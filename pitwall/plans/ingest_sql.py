@@ -25,7 +25,7 @@ race_mins AS (
 race_quick AS (
   SELECT r.*, r.lap_time_ms / 1000.0 AS LapTime
   FROM race_laps r JOIN race_mins m USING (series_id, season, event_name, session_type)
-  WHERE r.lap_time_ms IS NOT NULL AND r.lap_time_ms / 1000.0 < 1.07 * (m.min_ms / 1000.0))"""
+  WHERE r.lap_time_ms IS NOT NULL AND r.lap_time_ms * 100 < 107 * m.min_ms)"""
 
 SAMPLES_CTE = """
 samples AS (
@@ -93,7 +93,7 @@ mins AS (SELECT series_id, season, event_name, session_type, min(lap_time_ms) AS
 SELECT v.series_id, v.season, v.event_name, v.session_type, v.driver, v.lap_number,
        v.lap_time_ms / 1000.0 AS LapTime, m.min_ms / 1000.0 AS MinLapTime
 FROM lap_versions v JOIN mins m USING (series_id, season, event_name, session_type)
-WHERE v.lap_time_ms IS NOT NULL AND v.lap_time_ms / 1000.0 < 1.07 * (m.min_ms / 1000.0)"""
+WHERE v.lap_time_ms IS NOT NULL AND v.lap_time_ms * 100 < 107 * m.min_ms"""
 
 ATTACH_WEATHER = "WITH " + ",".join([LAP_VERSIONS_CTE, SAMPLES_CTE, weather_match_cte("lap_versions", "all_matched")]) + """
 SELECT a.series_id, a.season, a.event_name, a.session_type, a.driver, a.lap_number,

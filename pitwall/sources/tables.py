@@ -108,16 +108,3 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
         folder, file_name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
-
-
-class Tables:
-    """Lazy accessor for the landed tables of one folder: ``Tables(spark, d).lap_records``."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from pitwall.operators.laps import quick_laps
 from pitwall.plans.ingest import lap_table
 from pitwall.plans.lap_store import LapStore, lap_load_report, read_resumable, resumable_lap_load, run_lap_ingest
 from pitwall.plans.standings import EmptyStandingsError, write_standings
@@ -42,6 +43,36 @@ def test_merge_is_idempotent_and_matches_one_shot(spark, odd_dir):
     assert once == spark_rows(lap_table(spark, odd_dir))
 
 
+def test_deleting_every_lap_of_a_season_empties_it_and_leaves_the_others(spark, small_dir):
+    records = read_table(spark, small_dir, "lap_records")
+    weather, calendar = read_table(spark, small_dir, "weather_samples"), read_table(spark, small_dir, "event_calendar")
+    store = LapStore(spark, new_work_path(spark, "store"))
+    store.load(records, weather, calendar)
+    others = spark_rows(store.laps().where("Year <> 2023"))
+    deleted = (records.where("season = 2023").withColumn("lap_time_ms", F.lit(None).cast("long"))
+               .withColumn("ingested_at", F.lit("2030-01-01 00:00:00").cast("timestamp")))
+    store.merge(deleted, weather, calendar)
+    assert store.laps().where("Year = 2023").count() == 0
+    assert spark_rows(store.laps()) == others
+
+
+def test_store_that_starts_without_race_laps_can_be_read_and_filled(spark, small_dir):
+    records = read_table(spark, small_dir, "lap_records")
+    weather, calendar = read_table(spark, small_dir, "weather_samples"), read_table(spark, small_dir, "event_calendar")
+    store = LapStore(spark, new_work_path(spark, "store"))
+    store.merge(records.where("false"), weather, calendar)
+    assert store.laps().count() == 0
+    store.merge(records.withColumn("lap_time_ms", F.lit(None).cast("long")).where("season = 2022"), weather, calendar)
+    assert store.laps().count() == 0
+    store.merge(records, weather, calendar)
+    assert spark_rows(store.laps().where("Year > 2022")) == spark_rows(lap_table(spark, small_dir).where("Year > 2022"))
+
+
+def test_a_lap_exactly_on_the_limit_is_not_quick(spark):
+    laps = spark.createDataFrame([(1, 80000), (1, 85599), (1, 85600), (1, None)], "session int, lap_time_ms long")
+    assert sorted(r.lap_time_ms for r in quick_laps(laps, ["session"]).collect()) == [80000, 85599]
+
+
 def test_resumable_load_survives_a_stop_and_partial_output(spark, small_dir):
     target = new_work_path(spark, "resumable")
     assert resumable_lap_load(spark, small_dir, target, n_batches=4, max_batches=2) is False
