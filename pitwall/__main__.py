@@ -47,12 +47,14 @@ def main(argv: list[str] | None = None) -> int:
         report = run_lap_ingest(spark, args.landed, args.target)
         report.groupBy("status").count().orderBy("status").show()
     elif args.command == "ingest-standings":
-        from pitwall.plans.standings import run_standings_ingest
+        from pitwall.plans.standings import quarantine_standings, run_standings_ingest
 
-        rejected = run_standings_ingest(spark, args.landed, args.drivers, args.constructors)
+        # Reported first, so that a load that fails still says what was rejected.
+        rejected = quarantine_standings(spark, args.landed)
         if args.rejected:
             rejected.write.mode("overwrite").parquet(args.rejected)
         rejected.groupBy("kind", "reason").count().orderBy("kind", "reason").show(truncate=False)
+        run_standings_ingest(spark, args.landed, args.drivers, args.constructors)
     elif args.command == "features":
         from pitwall.plans.features import feature_table_from_store
 

@@ -7,7 +7,7 @@ qualifying form, momentum, last year, track type -> one row per driver, team and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT, DRIVER_SESSION, ENTRY, WEEKEND, RacingConfig
@@ -93,22 +93,66 @@ def build_feature_table_frame(laps: DataFrame, driver_standings: DataFrame, cons
     """
     table = session_table(laps, config, materialize)
     pivot = session_pivot(table, config, carry=WEEKEND_CARRY)
-    qualifying = qualifying_frame(table)
-    form = recent_form_frame(qualifying, config).select(*ENTRY, "RecentQForm")
+    form = recent_form_frame(qualifying_frame(table), config).select(*ENTRY, "RecentQForm")
+    wide = with_history(pivot.join(form, list(ENTRY), "left"), table, driver_standings, constructor_standings,
+                        track_types, team_map, config)
+    wide = wide.filter(F.col("RecentQForm").isNotNull() & F.col("AvgPreQualiTemp").isNotNull()
+                       & F.col("MaxSpeedST").isNotNull())
+    return wide.select(*feature_columns(config))
+
+
+def with_history(rows: DataFrame, table: DataFrame, driver_standings: DataFrame, constructor_standings: DataFrame,
+                 track_types: DataFrame, team_map: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
+    """Add points momentum, last year's qualifying and the track type to entry rows;
+    ``table`` is the session table of all laps."""
     entries = entries_frame(table)
     driver_mom = driver_momentum_frame(entries, driver_points_frame(driver_standings, config))
     team_mom = team_momentum_frame(table, entries, team_points_frame(constructor_standings, config), team_map)
-    last_year = prior_year_frame(entries, qualifying)
-
-    wide = (pivot
-            .join(form, list(ENTRY), "left")
+    last_year = prior_year_frame(entries, qualifying_frame(table))
+    wide = (rows
             .join(driver_mom.select(*ENTRY, "driver_points_last_3"), list(ENTRY), "left")
             .join(team_mom.select(*ENTRY, "TeamName", "team_points_last_3"), list(ENTRY) + ["TeamName"], "left")
             .join(last_year, list(ENTRY), "left"))
-    wide = track_one_hot_frame(wide, track_types, config)
-    wide = wide.filter(F.col("RecentQForm").isNotNull() & F.col("AvgPreQualiTemp").isNotNull()
-                       & F.col("MaxSpeedST").isNotNull())
-    return wide.select(*feature_columns(config))
+    return track_one_hot_frame(wide, track_types, config)
+
+
+def form_before(entries: DataFrame, qualifying: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
+    """RecentQForm of entries that need no qualifying of their own: the mean rank of the
+    driver's latest results (up to ``form_window``) in rounds strictly before the entry's."""
+    driver = Window.partitionBy("series_id", "Driver")
+    latest = driver.orderBy("Year", "RoundNumber", "EventName").rowsBetween(1 - config.form_window, 0)
+    results = qualifying.where("Driver is not null").select(
+        *ENTRY, "RoundNumber", F.lit(1).alias("_result"), F.avg("SessionRank").over(latest).alias("_form"))
+    both = results.unionByName(entries.select(*ENTRY, "RoundNumber", F.lit(0).alias("_result")), allowMissingColumns=True)
+    # An entry sorts before the results of its own round.
+    before = driver.orderBy("Year", "RoundNumber", "_result", "EventName").rowsBetween(Window.unboundedPreceding, -1)
+    return (both.withColumn("RecentQForm", F.last("_form", ignorenulls=True).over(before))
+            .where("_result = 0").select(*ENTRY, "RecentQForm"))
+
+
+def pre_qualifying_columns(config: RacingConfig = DEFAULT) -> list[str]:
+    """Columns of the feature table that are known before qualifying, and the label."""
+    return [c for c in feature_columns(config) if not c.endswith("_Q") or c == "SessionRank_Q"]
+
+
+def pre_qualifying_frame(laps: DataFrame, driver_standings: DataFrame, constructor_standings: DataFrame,
+                         track_types: DataFrame, team_map: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
+    """The feature table as it stands before each weekend's qualifying.
+
+    One row per (series, weekend, driver, team name) with a lap outside qualifying; no row is
+    dropped for missing values. A weekend's own qualifying only fills the label
+    ``SessionRank_Q``, so weekends whose qualifying has not run get the same features.
+    """
+    table = with_session_metrics(team_session_summary(laps).repartition(*WEEKEND)).checkpoint()
+    in_qualifying = F.col("SessionType") == "Q"
+    known = with_weekend_conditions(table.where(~in_qualifying), config)
+    # Weekend conditions stay null on the rows of qualifying, which only bring the label.
+    pivot = session_pivot(known.unionByName(table.where(in_qualifying), allowMissingColumns=True), config,
+                          carry=WEEKEND_CARRY).where("IsSprint is not null")
+    form = form_before(entries_frame(table), qualifying_frame(table), config)
+    wide = with_history(pivot.join(form, list(ENTRY), "left"), table, driver_standings, constructor_standings,
+                        track_types, team_map, config)
+    return wide.fillna(0.0, ["driver_points_last_3", "team_points_last_3"]).select(*pre_qualifying_columns(config))
 
 
 def feature_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEFAULT,
@@ -309,6 +353,13 @@ def track_type_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     return track_one_hot_frame(weekends, read_table(spark, base_dir, "track_types"))
 
 
+def pre_qualifying_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table without each weekend's own qualifying, for weekends yet to qualify."""
+    drivers, constructors = standings_frames(read_table(spark, base_dir, "standings_snapshots"))
+    return pre_qualifying_frame(lap_table(spark, base_dir, columns=FEATURE_LAP_COLUMNS), drivers, constructors,
+                                read_table(spark, base_dir, "track_types"), read_table(spark, base_dir, "team_map"))
+
+
 def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide feature table."""
     return feature_table(spark, base_dir)

@@ -160,6 +160,42 @@ feature_table AS (
 # The feature table as a WITH prefix for the training and evaluation statements.
 FEATURE_TABLE_WITH = FEATURES_MOMENTUM_WITH + _FEATURE_TABLE_CTE
 BUILD_FEATURE_TABLE = FEATURE_TABLE_WITH + "\nSELECT * FROM feature_table"
+PRE_QUALIFYING_FEATURES = FEATURES_MOMENTUM_WITH + """,
+before AS (
+  SELECT * FROM lap_table WHERE SessionType <> 'Q'),
+before_entries AS (
+  SELECT DISTINCT series_id, Year, EventName, Driver, TeamName, RoundNumber FROM before WHERE TeamName IS NOT NULL),
+before_weekend AS (
+  SELECT b.series_id, b.Year, b.EventName, CAST(max(CASE WHEN Rainfall THEN 1 ELSE 0 END) AS INTEGER) AS WeekendRainFlag,
+         coalesce(avg(TrackTemp) FILTER (SessionType = CASE WHEN IsSprint = 0 THEN 'FP3' WHEN b.Year <= 2023 THEN 'FP1'
+                                                       ELSE 'SQ' END), avg(TrackTemp)) AS AvgPreQualiTemp
+  FROM before b JOIN sprint USING (series_id, Year, EventName) GROUP BY ALL),
+before_speed AS (
+  SELECT series_id, Year, EventName, Driver, max(SpeedST) AS MaxSpeedST FROM before GROUP BY ALL),
+earlier AS (
+  SELECT e.series_id, e.Year, e.EventName, e.Driver, q.SessionRank,
+         row_number() OVER (PARTITION BY e.series_id, e.Year, e.EventName, e.Driver
+                            ORDER BY q.Year DESC, q.RoundNumber DESC, q.EventName DESC) AS latest
+  FROM entries e JOIN quali q ON q.series_id = e.series_id AND q.Driver = e.Driver
+       AND (q.Year < e.Year OR (q.Year = e.Year AND q.RoundNumber < e.RoundNumber))),
+form_before AS (
+  SELECT series_id, Year, EventName, Driver, avg(SessionRank) AS RecentQForm FROM earlier WHERE latest <= 3 GROUP BY ALL)
+SELECT b.series_id, b.Driver, b.TeamName, b.Year, b.EventName, s.IsSprint, f.RecentQForm,
+       coalesce(d.driver_points_last_3, 0) AS driver_points_last_3,
+       coalesce(t.team_points_last_3, 0) AS team_points_last_3, w.WeekendRainFlag, w.AvgPreQualiTemp, v.MaxSpeedST,
+       """ + ", ".join(f"h.Track_{t}" for t in _TRACKS) + """,
+       """ + ", ".join(f"p.{m}_{s}" for m in _METRICS for s in _SESSIONS if s != "Q" or m == "SessionRank") + """,
+       l.Q_Rank_LastYear, l.Q_Delta_LastYear
+FROM before_entries b
+JOIN sprint s USING (series_id, Year, EventName)
+JOIN before_weekend w USING (series_id, Year, EventName)
+JOIN track_hot h USING (series_id, Year, EventName)
+JOIN before_speed v USING (series_id, Year, EventName, Driver)
+JOIN metric_pivot p USING (series_id, Year, EventName, Driver, TeamName)
+LEFT JOIN form_before f USING (series_id, Year, EventName, Driver)
+LEFT JOIN driver_mom d USING (series_id, Year, EventName, Driver)
+LEFT JOIN team_mom t USING (series_id, Year, EventName, Driver, TeamName)
+LEFT JOIN last_year l USING (series_id, Year, EventName, Driver)"""
 LIVE_SESSION_RANKS = FEATURES_WITH + f"\nSELECT {_DS}, SessionRank, DeltaToLeader FROM ds_metrics"
 LIVE_WEEKEND_CONDITIONS = FEATURES_WITH + """
 SELECT r.series_id, r.Year, r.EventName, r.WeekendRainFlag, p.AvgPreQualiTemp

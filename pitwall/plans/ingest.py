@@ -125,11 +125,6 @@ def lap_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEFAULT
 # ---------------------------------------------------------------- jobs
 
 
-def ingest_laps(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lap table rows: latest version, race events, quick laps, weather attached."""
-    return lap_table(spark, base_dir)
-
-
 def latest_lap_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest version of each lap key, all columns unchanged."""
     return lap_versions_frame(read_table(spark, base_dir, "lap_records"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT, RacingConfig
 from pitwall.operators.history import clean_rounds, points_history
+from pitwall.session import new_work_path
 from pitwall.sources import calendar as cal
 from pitwall.sources.standings import flatten_snapshots, quarantine_snapshots, standings_rows
 from pitwall.sources.tables import read_table
@@ -56,14 +57,23 @@ def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def _stored(spark: SparkSession, base_dir: str, kind: str, rows: DataFrame, fail_when_empty: bool) -> DataFrame:
+    path = new_work_path(spark, f"{kind}_standings")
+    quarantine_snapshots(_snapshots(spark, base_dir)).where(F.col("kind") == kind).write.parquet(f"{path}-rejected")
+    written = write_standings(rows, path, fail_when_empty)
+    return spark.read.schema(rows.schema).parquet(path) if written else rows
+
+
 def ingest_driver_standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Driver standings rows loaded from the latest valid snapshot of every round."""
-    return driver_standings_frame(_snapshots(spark, base_dir))
+    """Store the driver standings of the latest valid snapshot of every round in a new table
+    and return it; the rejected snapshots are stored beside it."""
+    return _stored(spark, base_dir, "driver", driver_standings_frame(_snapshots(spark, base_dir)), True)
 
 
 def ingest_constructor_standings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Constructor standings rows loaded from the latest valid snapshot of every round."""
-    return constructor_standings_frame(_snapshots(spark, base_dir))
+    """Store the constructor standings of the latest valid snapshot of every round in a new
+    table and return it; the rejected snapshots are stored beside it."""
+    return _stored(spark, base_dir, "constructor", constructor_standings_frame(_snapshots(spark, base_dir)), False)
 
 
 def flatten_standings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,9 +159,10 @@ def write_standings(rows: DataFrame, path: str, fail_when_empty: bool) -> bool:
 
 def run_standings_ingest(spark: SparkSession, base_dir: str, driver_path: str, constructor_path: str) -> DataFrame:
     """Load both standings tables from the snapshots in ``base_dir`` and return the rejected
-    snapshots with their reasons. Driver standings must produce rows; constructor standings
-    are left untouched when none result."""
+    snapshots with their reasons. Driver standings must produce rows, else the load fails
+    after the constructors are stored; constructor standings are left untouched when none
+    result."""
     snaps = _snapshots(spark, base_dir)
-    write_standings(driver_standings_frame(snaps), driver_path, fail_when_empty=True)
     write_standings(constructor_standings_frame(snaps), constructor_path, fail_when_empty=False)
+    write_standings(driver_standings_frame(snaps), driver_path, fail_when_empty=True)
     return quarantine_snapshots(snaps)

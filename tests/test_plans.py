@@ -24,9 +24,7 @@ def test_lap_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_no_pairwise_joins_in_ingest_and_features(spark, small_dir):
-    from pitwall.plans.ingest import ingest_laps
-
-    for df in (ingest_laps(spark, small_dir), feature_table(spark, small_dir)):
+    for df in (lap_table(spark, small_dir), feature_table(spark, small_dir)):
         df.count()
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

@@ -6,7 +6,7 @@ from compare import assert_same
 from pitwall.plans import (evaluation, evaluation_sql, features, features_sql, ingest, ingest_sql, lap_store,
                            standings, standings_sql, training, training_sql)
 
-INGEST = ["ingest_laps", "latest_lap_versions", "quick_laps", "attach_weather"]
+INGEST = ["latest_lap_versions", "quick_laps", "attach_weather"]
 STANDINGS = ["ingest_driver_standings", "ingest_constructor_standings", "race_rounds", "session_plan",
              "standings_round_plan", "flatten_standings", "quarantine_standings", "standings_clean_rounds",
              "driver_points_per_round", "team_points_per_round", "driver_points_last_3", "team_points_last_3"]
@@ -14,7 +14,8 @@ FEATURES = ["driver_best_laps", "session_ranks", "gap_to_leader", "gap_to_teamma
             "theoretical_gaps", "driver_session_metrics", "session_metric_pivot", "driver_session_rows",
             "qualifying_results", "sprint_weekends", "weekend_top_speed", "weekend_rain_flag", "pre_quali_laps",
             "pre_quali_track_temp", "lap_clean_rounds", "driver_momentum", "team_momentum", "recent_q_form",
-            "prior_year_qualifying", "event_track_types", "team_slugs", "track_type_one_hot", "build_feature_table"]
+            "prior_year_qualifying", "event_track_types", "team_slugs", "track_type_one_hot", "build_feature_table",
+            "pre_qualifying_features"]
 TRAINING = ["model_feature_columns", "temporal_split", "category_codes", "model_inputs"]
 EVALUATION = ["stand_in_ranked_predictions", "stand_in_pole_picks", "pick_outcomes", "overall_mae", "pole_accuracy",
               "pick_mae", "top3_accuracy", "model_leaderboard", "actual_pole_sitters", "event_report", "hit_matrix",
@@ -33,7 +34,8 @@ def test_job_matches_sql(spark, small_dir, module, sql_module, name):
 ODD = [(ingest, ingest_sql, n) for n in INGEST] + [(standings, standings_sql, n) for n in STANDINGS] + \
       [(features, features_sql, n) for n in ["driver_session_metrics", "session_metric_pivot", "driver_session_rows",
                                              "pre_quali_track_temp", "driver_momentum", "team_momentum",
-                                             "recent_q_form", "build_feature_table"]]
+                                             "recent_q_form", "build_feature_table",
+                                             "pre_qualifying_features"]]
 
 
 @pytest.mark.parametrize("module,sql_module,name", ODD, ids=[c[2] for c in ODD])
@@ -45,6 +47,6 @@ def test_load_report_matches_sql(spark, small_dir):
     assert_same(lap_store.lap_load_report_job(spark, small_dir), ingest_sql.LAP_LOAD_REPORT, small_dir)
 
 
-@pytest.mark.parametrize("name", ["upsert_lap_corrections", "resume_lap_ingest"])
+@pytest.mark.parametrize("name", ["ingest_laps", "upsert_lap_corrections", "resume_lap_ingest"])
 def test_stored_lap_table_matches_one_shot_ingest(spark, odd_dir, name):
     assert_same(getattr(lap_store, name)(spark, odd_dir), ingest_sql.INGEST_LAPS, odd_dir)

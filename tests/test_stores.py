@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from pitwall.operators.laps import quick_laps
 from pitwall.plans.ingest import lap_table
-from pitwall.plans.lap_store import LapStore, lap_load_report, read_resumable, resumable_lap_load, run_lap_ingest
+from pitwall.plans.lap_store import (LapStore, finished_sessions, lap_load_report, read_resumable, resumable_lap_load,
+                                     run_lap_ingest)
 from pitwall.plans.standings import EmptyStandingsError, write_standings
 from pitwall.session import local_path, new_work_path
 from pitwall.sources.tables import read_table
@@ -78,11 +79,13 @@ def test_resumable_load_survives_a_stop_and_partial_output(spark, small_dir):
     assert resumable_lap_load(spark, small_dir, target, n_batches=4, max_batches=2) is False
     partial = read_resumable(spark, target).count()
     # Leave a partial write of an unrecorded batch behind, as a crash during the write would.
-    stray = read_resumable(spark, target).limit(5).withColumn("load_batch", F.lit(3))
-    stray.write.mode("append").partitionBy("Year", "load_batch").parquet(f"{target}/data")
+    stray = read_resumable(spark, target).limit(5)
+    stray.write.mode("append").partitionBy("Year").parquet(f"{target}/data/load_batch=2")
     assert read_resumable(spark, target).count() == partial
+    assert resumable_lap_load(spark, small_dir, target, n_batches=7) is True
+    recorded = finished_sessions(spark, target).count()
     assert resumable_lap_load(spark, small_dir, target, n_batches=4) is True
-    assert resumable_lap_load(spark, small_dir, target, n_batches=4) is True
+    assert finished_sessions(spark, target).count() == recorded
     assert spark_rows(read_resumable(spark, target)) == spark_rows(lap_table(spark, small_dir))
 
 
