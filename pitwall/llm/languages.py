@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.tokens import free_encoders
 from pitwall.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -69,8 +70,8 @@ class LanguageModel:
         """The classifiers' mean answer per n-gram; zero where they know nothing."""
         places = ngram_places(text)
         total = np.zeros(self.weights.shape[1])
-        for k in range(0, len(places), 1 << 18):
-            total += self.weights[places[k:k + (1 << 18)]].sum(axis=0)
+        for k in range(0, len(places), 1 << 14):
+            total += self.weights[places[k:k + (1 << 14)]].sum(axis=0)
         return total / max(1, len(places))
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
@@ -134,6 +135,7 @@ def predicted(model: LanguageModel, text: Column) -> Column:
 
     @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        free_encoders()
         for texts in batches:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
 from pitwall.llm.groups import each_group, join_labels
+from pitwall.llm.tokens import free_encoders
 from pitwall.session import materialize_table
 from pitwall.sources.tables import read_table
 
@@ -40,12 +41,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     starts = np.concatenate([[0], blanks + 1])
     ends = np.append(blanks, len(plain))
     runs = max(1, len(starts) - shingle_words + 1)
-    pairs = zip(starts[:runs].tolist(), ends[-runs:].tolist())
-    hashes = np.array([xxhash.xxh64_intdigest(plain[a:b], 42) for a, b in pairs], np.uint64)
-    ones = np.zeros(64, np.int64)
+    starts, ends, ones = starts[:runs], ends[-runs:], np.zeros(64, np.int64)
     for k in range(0, runs, 65536):
-        part = hashes[k:k + 65536].astype(">u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int64)
+        pairs = zip(starts[k:k + 65536].tolist(), ends[k:k + 65536].tolist())
+        hashes = np.array([xxhash.xxh64_intdigest(plain[a:b], 42) for a, b in pairs], ">u8")
+        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
     return int.from_bytes(np.packbits(ones * 2 > runs).tobytes(), "big", signed=True)
 
 
@@ -53,6 +53,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     """(doc_id, fp) for every document; see ``fingerprint``."""
 
     def of(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_encoders()
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "fp": [fingerprint(t, shingle_words) for t in batch["text"]]})

@@ -23,7 +23,7 @@ CUT = "\x00"
 MAX_CHUNKS = 1_000_000
 
 # Texts per batch that are cut and looked up together, in characters.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
 
 
 class ChunkEncoder:
@@ -129,6 +129,14 @@ def encoder(path: str) -> ChunkEncoder:
     return _encoders[path]
 
 
+def free_encoders() -> None:
+    """Forget all chunks. Spark keeps a worker process for later stages; those that do not
+    encode call this first, as they need the memory."""
+    for known in _encoders.values():
+        known.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
