@@ -47,8 +47,9 @@ class RacingConfig:
     # Number of standings rounds summed for points momentum; qualifying weekends averaged for form.
     points_window: int = 3
     form_window: int = 3
-    # Value that stands for a missing feature inside a model vector (below every valid value).
-    missing_value: float = -1.0
+    # Values that stand for a missing feature in model vectors: below and above every valid one.
+    missing_below: float = -1.0
+    missing_above: float = 1e9
 
 
 DEFAULT = RacingConfig()

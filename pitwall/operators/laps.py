@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import nan_to_null
-from pitwall.session import checkpoint_dir
+from pitwall.session import checkpoint_dir, materialize_table
 
 
 def event_rounds(calendar: DataFrame, keys: Sequence[str] = ("series_id", "season", "event_name"),
@@ -37,17 +37,22 @@ def session_minimum(laps: DataFrame, session_keys: Sequence[str], time_col: str,
 
 
 def quick_laps(laps: DataFrame, session_keys: Sequence[str], time_ms_col: str = "lap_time_ms",
-               factor: float = 1.07, min_col: str = "MinLapTime", time_col: str = "LapTime") -> DataFrame:
+               factor: float = 1.07, min_col: str = "MinLapTime", time_col: str = "LapTime",
+               materialize: bool = False) -> DataFrame:
     """Timed laps strictly below ``factor`` times their session's fastest lap.
 
     Adds ``time_col`` (seconds) and ``min_col`` (the session's fastest, in seconds). The
     session minimum is a grouped aggregate joined back, not a window: it combines map-side,
-    so a session holding a large share of the rows is never gathered into one task.
+    so a session holding a large share of the rows is never gathered into one task. With
+    ``materialize`` the minima are written first: Spark then knows their size when it plans
+    the join, and need not shuffle the laps while the table is small.
     """
     seconds = F.col(time_ms_col) / F.lit(1000.0)
     # Compared in whole numbers, so that a lap exactly on the limit is out.
     below = F.col(time_ms_col) * 1000 < F.col("_min_ms") * round(factor * 1000)
     mins = session_minimum(laps, session_keys, time_ms_col, "_min_ms")
+    if materialize:
+        mins = materialize_table(mins, "session_minimum")
     joined = laps.filter(F.col(time_ms_col).isNotNull()).join(mins, list(session_keys), "inner")
     min_seconds = F.col("_min_ms") / F.lit(1000.0)
     return (joined
@@ -109,11 +114,12 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
     Spark has no as-of join, and a range join would pair every lap with every sample of its
     session. Instead the session is cut into time buckets of ``bucket_seconds``:
 
-    1. laps and samples are unioned and, inside each (session, bucket), one ordered window
-       each way gives every lap its nearest sample before and at-or-after its anchor;
-    2. a per-bucket summary (first and last sample of each bucket) with one window over the
-       buckets of a session supplies the neighbour from an earlier or later bucket when the
-       lap's own bucket has none on that side.
+    1. a per-bucket summary (first and last sample of each bucket) with one window over the
+       buckets of a session gives every bucket that holds laps the nearest sample of an
+       earlier and of a later bucket, as two samples more;
+    2. laps and samples are unioned and, inside each (session, bucket), one ordered window
+       each way gives every lap its nearest sample before and at-or-after its anchor. The
+       laps are shuffled once, for these windows.
 
     Window partitions are bounded by the rows of one time bucket, so a session with a huge
     share of the laps is spread over many tasks. A bucket that still holds more than
@@ -139,7 +145,6 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
          .withColumn("_end", F.unix_micros(F.col(lap_end)))
          .withColumn("_b", F.floor(F.col("_t") / F.lit(width))))
 
-    # 1. neighbours inside the lap's own bucket
     lap_side = l.select(*session_keys, "_b", "_t", F.lit(0).alias("_kind"),
                         F.struct(*[F.col(c) for c in lap_cols], F.col("_end")).alias("_lap"),
                         F.lit(None).cast(sample_type).alias("_s"))
@@ -148,11 +153,31 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
                            sample_struct.alias("_s"))
     part = session_keys + ["_b"]
     # Lap count per (session, bucket): one pass over the laps, one small table that serves
-    # both the salting decision and the list of lap buckets of the fallback in step 2.
+    # both the salting decision and the list of buckets that hold laps.
     bucket_counts = l.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     if max_rows_per_task is not None:
         checkpoint_dir(laps.sparkSession)
         bucket_counts = bucket_counts.checkpoint(eager=True)
+    # Nearest samples of other buckets, added to the lap's bucket as samples
+    summary = s.groupBy(*part).agg(F.min(sample_struct).alias("_first"), F.max(sample_struct).alias("_last"))
+    no_sample = F.lit(None).cast(summary.schema["_first"].dataType)
+    lap_buckets = bucket_counts.select(*part, F.lit(0).alias("_kind"), no_sample.alias("_first"),
+                                       no_sample.alias("_last"))
+    buckets = lap_buckets.unionByName(summary.withColumn("_kind", F.lit(1)))
+    # A lap-bucket row sorts before the same bucket's sample row both ways, so "before it"
+    # means strictly earlier buckets going up and strictly later buckets going down.
+    by_session = Window.partitionBy(*session_keys)
+    up = by_session.orderBy(F.col("_b").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down = by_session.orderBy(F.col("_b").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    fallback = (buckets
+                .withColumn("_prev_b", F.last("_last", ignorenulls=True).over(up))
+                .withColumn("_next_b", F.last("_first", ignorenulls=True).over(down))
+                .filter((F.col("_kind") == 0) & F.col("_b").isNotNull())
+                .select(*part, F.explode(F.array("_prev_b", "_next_b")).alias("_s"))
+                .filter(F.col("_s").isNotNull()))
+    sample_side = sample_side.unionByName(fallback.select(
+        *part, F.col("_s.t").alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(lap_side.schema["_lap"].dataType).alias("_lap"), "_s"))
     hot, small = (None, True) if max_rows_per_task is None else hot_buckets(bucket_counts, part, max_rows_per_task)
     if hot is not None:
         hot = F.broadcast(hot) if small else hot
@@ -175,27 +200,7 @@ def attach_weather(laps: DataFrame, samples: DataFrame, session_keys: Sequence[s
             .withColumn("_next", F.last("_s", ignorenulls=True).over(bwd))
             .filter(F.col("_kind") == 0))
 
-    # 2. neighbours from other buckets of the same session
-    summary = s.groupBy(*part).agg(F.min(sample_struct).alias("_first"), F.max(sample_struct).alias("_last"))
-    no_sample = F.lit(None).cast(summary.schema["_first"].dataType)
-    lap_buckets = bucket_counts.select(*part, F.lit(0).alias("_kind"), no_sample.alias("_first"),
-                                       no_sample.alias("_last"))
-    buckets = lap_buckets.unionByName(summary.withColumn("_kind", F.lit(1)))
-    # A lap-bucket row sorts before the same bucket's sample row both ways, so "before it"
-    # means strictly earlier buckets going up and strictly later buckets going down.
-    by_session = Window.partitionBy(*session_keys)
-    up = by_session.orderBy(F.col("_b").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    down = by_session.orderBy(F.col("_b").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    fallback = (buckets
-                .withColumn("_prev_b", F.last("_last", ignorenulls=True).over(up))
-                .withColumn("_next_b", F.last("_first", ignorenulls=True).over(down))
-                .filter(F.col("_kind") == 0)
-                .select(*part, "_prev_b", "_next_b"))
-
-    matched = near.join(fallback, part, "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_b"))
-    nxt = F.coalesce(F.col("_next"), F.col("_next_b"))
-    chosen = F.when(nxt.isNotNull() & (nxt["t"] <= F.col("_lap._end")), nxt).otherwise(prev)
-    out = matched.select(*[F.col("_lap")[c].alias(c) for c in lap_cols], chosen.alias("_w"))
+    chosen = F.when(F.col("_next").isNotNull() & (F.col("_next.t") <= F.col("_lap._end")), F.col("_next")).otherwise(F.col("_prev"))
+    out = near.select(*[F.col("_lap")[c].alias(c) for c in lap_cols], chosen.alias("_w"))
     extra = [F.timestamp_micros(F.col("_w.t")).alias(sample_time)] if keep_sample_time else []
     return out.select(*lap_cols, *extra, *[F.col("_w")[n].alias(n) for n in sample_names])

@@ -240,7 +240,7 @@ def sprint_weekends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekend_top_speed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top speed-trap reading of each driver over the whole weekend."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=(*ENTRY, "SpeedST"))
     return laps.groupBy(*ENTRY).agg(F.max("SpeedST").alias("MaxSpeedST"))
 
 
@@ -267,15 +267,14 @@ def pre_quali_laps_frame(laps: DataFrame, config: RacingConfig = DEFAULT) -> Dat
 
 def pre_quali_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Laps of the last session before qualifying on each weekend."""
-    laps = lap_table(spark, base_dir, columns=FEATURE_LAP_COLUMNS)
+    laps = lap_table(spark, base_dir, columns=(*DRIVER_SESSION, "lap_number", "TrackTemp"))
     return pre_quali_laps_frame(laps).select(*DRIVER_SESSION, "lap_number", "IsSprint", "TrackTemp")
 
 
 def driver_session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One lap per driver-session: the fastest, then the smaller team name (NULL last),
     then the smaller lap number."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
-    laps = laps.select(*DRIVER_SESSION, "TeamName", "lap_number", "LapTime")
+    laps = lap_table(spark, base_dir, with_weather=False, columns=(*DRIVER_SESSION, "TeamName", "lap_number", "LapTime"))
     order = [F.col("LapTime").isNull(), F.col("LapTime"), F.col("TeamName").isNull(), F.col("TeamName"),
              F.col("lap_number")]
     return keep_first(laps, DRIVER_SESSION, order)
@@ -283,16 +282,14 @@ def driver_session_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def qualifying_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best lap, rank and gap to the leader of every qualifying driver-session."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
-    laps = laps.filter(F.col("SessionType") == "Q")
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS, session_types=("Q",))
     metrics = with_session_metrics(team_session_summary(laps).repartition(*WEEKEND))
     return driver_session_level(metrics, ["DriverBestLap", "SessionRank", "DeltaToLeader"])
 
 
 def recent_q_form(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean qualifying rank over each driver's previous three qualifying weekends."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
-    laps = laps.filter(F.col("SessionType") == "Q")
+    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS, session_types=("Q",))
     q = qualifying_frame(with_session_metrics(team_session_summary(laps).repartition(*WEEKEND)))
     return recent_form_frame(q).select(*ENTRY, "RoundNumber", "SessionRank", "RecentQForm")
 
@@ -307,7 +304,7 @@ def prior_year_qualifying(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lap_clean_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounds seen in the lap table, renumbered 1, 2, 3... per series and season."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=("series_id", "Year", "RoundNumber"))
     return clean_rounds(laps, ["series_id", "Year"], "RoundNumber")
 
 
@@ -341,14 +338,14 @@ def event_track_types(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def team_slugs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Constructor slug of every entrant name in the lap table (NULL when not listed)."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=("TeamName",))
     names = laps.filter(F.col("TeamName").isNotNull()).select("TeamName").distinct()
     return map_lookup(names, "TeamName", read_table(spark, base_dir, "team_map"), "team_name", "team_slug", "TeamSlug")
 
 
 def track_type_one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four 0/1 track-type columns for every weekend of the lap table."""
-    laps = lap_table(spark, base_dir, with_weather=False, columns=FEATURE_LAP_COLUMNS)
+    laps = lap_table(spark, base_dir, with_weather=False, columns=WEEKEND)
     weekends = laps.select(*WEEKEND).distinct()
     return track_one_hot_frame(weekends, read_table(spark, base_dir, "track_types"))
 

@@ -106,7 +106,7 @@ def ingest_laps_frame(lap_records: DataFrame, weather_samples: DataFrame, calend
     if materialize:
         checkpoint_dir(lap_records.sparkSession)
     races = race_lap_versions(lap_records, calendar, materialize, columns)
-    quick = quick_laps_op(races, RAW_SESSION, "lap_time_ms", config.quick_factor)
+    quick = quick_laps_op(races, RAW_SESSION, "lap_time_ms", config.quick_factor, materialize=materialize)
     fields = [f for f in WEATHER_FIELDS if f[0] in columns]
     if with_weather and fields:
         quick = attach_weather_op(quick, weather_samples, RAW_SESSION, config.weather_bucket_seconds, fields=fields)
@@ -114,9 +114,17 @@ def ingest_laps_frame(lap_records: DataFrame, weather_samples: DataFrame, calend
 
 
 def lap_table(spark: SparkSession, base_dir: str, config: RacingConfig = DEFAULT,
-              with_weather: bool = True, materialize: bool = True, columns=LAP_TABLE_COLUMNS) -> DataFrame:
-    """The lap table computed from the landed tables in ``base_dir`` (``columns`` only)."""
-    return ingest_laps_frame(read_table(spark, base_dir, "lap_records"),
+              with_weather: bool = True, materialize: bool = True, columns=LAP_TABLE_COLUMNS,
+              session_types=None) -> DataFrame:
+    """The lap table computed from the landed tables in ``base_dir`` (``columns`` only).
+
+    ``session_types`` keeps laps of these session types only. The type is part of a lap's
+    key, so the filter comes first, at the scan.
+    """
+    records = read_table(spark, base_dir, "lap_records")
+    if session_types is not None:
+        records = records.filter(F.col("session_type").isin(list(session_types)))
+    return ingest_laps_frame(records,
                              read_table(spark, base_dir, "weather_samples"),
                              read_table(spark, base_dir, "event_calendar"), config, with_weather, materialize,
                              columns)
@@ -133,7 +141,8 @@ def latest_lap_versions(spark: SparkSession, base_dir: str) -> DataFrame:
 def quick_laps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quick laps of every session (testing included) with their session's fastest lap."""
     records = read_table(spark, base_dir, "lap_records").select(*RAW_LAP_KEY, "lap_time_ms", "ingested_at")
-    quick = quick_laps_op(lap_versions_frame(records), RAW_SESSION, "lap_time_ms", DEFAULT.quick_factor)
+    versions = materialize_table(lap_versions_frame(records), "lap_versions")
+    quick = quick_laps_op(versions, RAW_SESSION, "lap_time_ms", DEFAULT.quick_factor, materialize=True)
     return quick.select(*RAW_LAP_KEY, "LapTime", "MinLapTime")
 
 

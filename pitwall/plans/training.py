@@ -4,9 +4,9 @@ four tree ensembles.
 Training uses Spark MLlib's distributed trees. The four ensembles are one random forest and
 three presets of gradient-boosted trees with the round counts, depths, learning rates and
 seeds of the modelling setup; scores differ from other tree libraries, the roles are the same.
-MLlib trees reject NaN, so a missing feature value reaches the model as ``missing_value``
-(below every valid value of these features): every split can then send missing values their
-own way, which is how the trees learn from them.
+MLlib trees reject NaN, so each feature that can be missing enters the model twice, once with
+missing below every valid value and once above: a split can group missing values with the low
+ones or with the high ones, whichever fits better.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.storagelevel import StorageLevel
 from pitwall.config import DEFAULT, RacingConfig
 from pitwall.operators.evaluation import feature_shares, top_k_features
 from pitwall.operators.lookup import sorted_codes
-from pitwall.plans.features import feature_table
+from pitwall.plans.features import feature_columns, feature_table
 from pitwall.session import checkpoint_dir
 
 KEY = ("series_id", "Year", "EventName", "Driver", "TeamName")
@@ -112,10 +112,19 @@ def model_inputs_frame(features: DataFrame, config: RacingConfig = DEFAULT) -> D
     return rows.select(*KEY, "split", "label", F.array(*values).alias("features"))
 
 
-def to_vectors(inputs: DataFrame, missing: float) -> DataFrame:
-    """MLlib vectors from the ``features`` arrays, with NULL as ``missing``."""
-    filled = F.transform(F.col("features"), lambda x: F.coalesce(x, F.lit(float(missing))))
-    return inputs.withColumn("features_vec", array_to_vector(filled))
+def optional_inputs(config: RacingConfig = DEFAULT) -> list[int]:
+    """Places of the model inputs that can be missing: session metrics and last year's result."""
+    metrics = tuple(f"{m}_" for m in config.metrics)
+    names = model_feature_list(feature_columns(config), config)
+    return [i for i, n in enumerate(names) if n.startswith(metrics) or n.endswith("_LastYear")]
+
+
+def to_vectors(inputs: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
+    """MLlib vectors from the ``features`` arrays: all inputs with missing values below the
+    valid ones, then the optional inputs again with missing values above them."""
+    below = F.transform(F.col("features"), lambda x: F.coalesce(x, F.lit(config.missing_below)))
+    above = F.array(*[F.coalesce(F.col("features")[i], F.lit(config.missing_above)) for i in optional_inputs(config)])
+    return inputs.withColumn("features_vec", array_to_vector(F.concat(below, above)))
 
 
 def fit_model(inputs: DataFrame, spec: ModelSpec, config: RacingConfig = DEFAULT):
@@ -126,7 +135,7 @@ def fit_model(inputs: DataFrame, spec: ModelSpec, config: RacingConfig = DEFAULT
     checkpoint folder so a lost executor does not replay the whole boosting history.
     """
     checkpoint_dir(inputs.sparkSession)
-    vec = to_vectors(inputs, config.missing_value)
+    vec = to_vectors(inputs, config)
     # Rows in key order inside each partition, so sampling inside the trees sees the same
     # rows in the same order on every run (a sort per partition, no extra shuffle).
     train = (vec.filter(F.col("split") == "train").sortWithinPartitions(*KEY).select("features_vec", "label")
@@ -141,13 +150,16 @@ def fit_model(inputs: DataFrame, spec: ModelSpec, config: RacingConfig = DEFAULT
     return model, pred
 
 
-def importances_frame(spark: SparkSession, fitted: dict, names: list[str]) -> DataFrame:
+def importances_frame(spark: SparkSession, fitted: dict, names: list[str],
+                      config: RacingConfig = DEFAULT) -> DataFrame:
     """``model, feature, importance`` from each fitted model's own (gain-based) importances,
-    as shares of the model's total."""
+    as shares of the model's total; both forms of an optional input count for its feature."""
     rows = []
     for model_name, model in fitted.items():
         values = model.featureImportances.toArray()
-        rows += [(model_name, n, float(values[i]) if i < len(values) else 0.0) for i, n in enumerate(names)]
+        for again, i in enumerate(optional_inputs(config), len(names)):
+            values[i] += values[again]
+        rows += [(model_name, n, float(values[i])) for i, n in enumerate(names)]
     schema = "model string, feature string, importance double"
     return feature_shares(spark.createDataFrame(rows, schema))
 
@@ -197,7 +209,7 @@ def category_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each labelled row's feature values in model order, names coded."""
-    return model_inputs_frame(feature_table(spark, base_dir))
+    return materialized_inputs(spark, base_dir)[1]
 
 
 def _fit_one(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans.training import (MODELS, fit_model, importances_frame, materialized_inputs, model_by_name,
+from pitwall.plans.features import feature_columns
+from pitwall.plans.training import (MODELS, ModelSpec, fit_model, importances_frame, materialized_inputs, model_by_name,
                                     model_feature_list)
 
 
@@ -54,6 +55,21 @@ def test_all_presets_are_registered():
         assert (params["maxIter"], params["stepSize"], params["maxDepth"]) == (150, 0.05, 4)
 
 
+def test_one_split_can_group_missing_with_high_values(spark):
+    names = model_feature_list(feature_columns())
+    rows = []
+    for i in range(60):
+        gap = (None, 0.1, 5.0)[i % 3]
+        values = [gap if n == "DeltaToLeader_FP1" else 0.0 for n in names]
+        rows.append((1, 2024, f"E{i}", "D", "T", "train" if i < 30 else "test", 1.0 if gap == 0.1 else 9.0, values))
+    inputs = spark.createDataFrame(rows, "series_id long, Year int, EventName string, Driver string, TeamName string, "
+                                         "split string, label double, features array<double>")
+    model, pred = fit_model(inputs, ModelSpec("Stump", "forest", (("numTrees", 1), ("maxDepth", 1), ("seed", 1))))
+    assert all(r["Raw_Prediction"] == r["True_Rank"] for r in pred.collect())
+    shares = {r["feature"]: r["importance"] for r in importances_frame(spark, {"Stump": model}, names).collect()}
+    assert len(shares) == 36 and shares["DeltaToLeader_FP1"] == 1
+
+
 def test_fits_are_reproducible(prepared):
     _, inputs = prepared
     spec = model_by_name("Random Forest")

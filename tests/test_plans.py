@@ -1,7 +1,9 @@
 """Physical plans: no Python in the hot path, pruned and pushed-down scans."""
 
+from pitwall.operators.laps import attach_weather
 from pitwall.plans.features import feature_table
-from pitwall.plans.ingest import lap_table
+from pitwall.plans.ingest import RAW_SESSION, lap_table
+from pitwall.sources.tables import read_table
 
 
 def plan_text(df):
@@ -28,3 +30,21 @@ def test_no_pairwise_joins_in_ingest_and_features(spark, small_dir):
         df.count()
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_weather_match_shuffles_laps_only_for_its_windows(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        laps = read_table(spark, small_dir, "lap_records").drop("ingested_at")
+        text = plan_text(attach_weather(laps, read_table(spark, small_dir, "weather_samples"), RAW_SESSION))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    after_windows = text[:text.index("Window")]
+    assert "Exchange" not in after_windows and "Join" not in after_windows
+
+
+def test_session_type_filter_reaches_the_lap_scan(spark, small_dir):
+    text = plan_text(lap_table(spark, small_dir, with_weather=False, materialize=False, session_types=("Q",)))
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line and "lap_end" in line]
+    assert scans and all("session_type" in line.split("PushedFilters")[1] for line in scans)
