@@ -90,17 +90,30 @@ def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def cover_links(n: int, similar: Callable[[int], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that join the rows 0..n-1 exactly as all similar pairs would.
 
-    ``similar(i)`` gives the rows similar to row i. Rows that are similar to an earlier
-    centre are joined already, so only rows that no centre reached become centres: a tight
-    group costs a few comparisons a row instead of all pairs.
+    ``similar(i)`` gives the rows similar to row i, itself included or not. Rows that are
+    similar to an earlier centre are joined already, so first only rows that no centre reached
+    become centres: a tight group costs a few comparisons a row instead of all pairs. Rows
+    of different centres can be similar too. Of any two rows in different components at most
+    one is in the largest, so the other rows are compared as well, until they join it.
     """
-    open_, a, b = np.ones(n, bool), [], []
+    label, open_, a, b = np.arange(n), np.ones(n, bool), [], []
+
+    def compare(i: int) -> None:
+        near = similar(i)
+        open_[i] = open_[near] = False
+        near = near[label[near] != label[i]]
+        a.append(np.full(len(near), i))
+        b.append(near)
+        join_labels(label, a[-1], near)
+
+    centres = np.zeros(n, bool)
     for i in range(n):
         if open_[i]:
-            near = similar(i)
-            near = near[near != i]
-            open_[near] = False
-            a.append(np.full(len(near), i))
-            b.append(near)
+            centres[i] = True
+            compare(i)
+    largest = int(np.bincount(label, minlength=1).argmax())
+    for i in np.flatnonzero(~centres & (label != label[largest:largest + 1])).tolist():
+        if label[i] != label[largest]:
+            compare(i)
     none = [np.zeros(0, np.int64)]
     return np.concatenate(a or none), np.concatenate(b or none)
