@@ -5,6 +5,10 @@ different to match. So texts are cut into paragraphs at places that only the nea
 decide: a passage is then cut alike wherever it stands. Paragraphs that share a MinHash band
 are compared by the exact Jaccard similarity of their word shingles, and connected ones form
 a component, of which one paragraph may stay.
+
+A passage of some 50 words can hold few whole paragraphs, or none. So stretches of equal words
+are searched as well, wherever the cuts fall: each text is sampled so densely that two texts
+with enough equal words in a row always share a sampled stretch.
 """
 
 from __future__ import annotations
@@ -32,9 +36,15 @@ BAND_RECALL = 0.95
 # more and 13 on average, so that a passage of 50 words nearly always holds whole ones.
 REACH = 6
 
-# Repeated paragraphs count when those that follow each other in a text have this many words.
+# Repeated paragraphs count when those that follow each other in a text have this many words;
+# stretches of equal words are as long.
 MIN_WORDS = 20
 
+# Of so many stretches that start one word apart, one at least is sampled: 25 equal words in a
+# row are always found. Two passages of more than 50 words that are similar enough have them:
+# one changed word in the middle of 51 leaves 25 on either side.
+SAMPLED_OF = 6
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -126,6 +136,33 @@ def paragraphs(texts: list[str | None], bands: int = 0) -> dict[str, np.ndarray]
             "content": content.view(np.int64), "shingles": shingles, "offsets": offsets, "keys": keys.view(np.int64)}
 
 
+def stretches(texts: list[str | None], n_words: int = MIN_WORDS) -> dict[str, np.ndarray]:
+    """Sampled stretches of ``n_words`` words: the position of each one's ``text``, its
+    ``first`` word and a ``content`` hash. Of every ``SAMPLED_OF`` neighbours that with the
+    smallest hash is taken, so equal words give equal samples whatever stands around them."""
+    words, counts = word_hashes(texts)
+    runs = len(words) - n_words - SAMPLED_OF + 2
+    if runs <= 0:
+        none = np.zeros(0, np.int64)
+        return {"text": none, "first": none, "content": none}
+    powers, back = _powers(len(words))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(powers * words, out=sums[1:])
+    content = _mix((sums[n_words:] - sums[:-n_words]) * back[:len(words) - n_words + 1])
+    least, at = content[:runs].copy(), np.arange(runs)
+    for k in range(1, SAMPLED_OF):
+        smaller = content[k:k + runs] <= least
+        least[smaller] = content[k:k + runs][smaller]
+        at[smaller] = np.flatnonzero(smaller) + k
+    text_of, ends = np.repeat(np.arange(len(texts)), counts), np.cumsum(counts)
+    inside = np.arange(runs) + n_words + SAMPLED_OF - 1 <= ends[text_of[:runs]]
+    taken = np.zeros(len(content), bool)
+    taken[at[inside]] = True
+    first = np.flatnonzero(taken)
+    text = text_of[first]
+    return {"text": text, "first": first - (ends - counts)[text], "content": content[first].view(np.int64)}
+
+
 def in_parts(batch: pd.DataFrame, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Cut a batch of texts into runs of about so many characters."""
     sizes = batch["text"].map(lambda t: len(t or "")).to_numpy()
@@ -237,14 +274,38 @@ def near_links(documents: DataFrame, table: DataFrame, similarity: float) -> Dat
     )
 
 
-def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
-    """Find the paragraphs that occur more than once, equal or nearly so.
+def repeated_stretches(documents: DataFrame, n_words: int) -> DataFrame:
+    """(doc_id, first_word, n_words, component_id, copies, kept): the sampled stretches of
+    ``n_words`` equal words that occur more than once."""
 
-    Returns one row per repeated paragraph: doc_id, first_word and n_words (its place, in
-    words from 0), component_id (equal for paragraphs that are linked), copies (paragraphs
-    in the component) and kept: true for the first one by doc_id and place, false for those
-    to remove. Repeated paragraphs that follow each other in a text must have ``min_words``
-    words together; chance repeats of a phrase are shorter. Null, empty and short texts and
+    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in in_parts(batch):
+                found = stretches(part["text"].to_list(), n_words)
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[found["text"]],
+                                    "first_word": found["first"], "content": found["content"]})
+
+    equal = Window.partitionBy("content")
+    place = F.struct("doc_id", "first_word")
+    return (
+        documents.where("doc_id is not null").select("doc_id", "text")
+        .mapInPandas(cut, "doc_id long, first_word int, content long")
+        .withColumn("copies", F.count(F.lit(1)).over(equal)).withColumn("keep", F.min(place).over(equal))
+        .where("copies > 1")
+        .select("doc_id", "first_word", F.lit(n_words).alias("n_words"), F.col("content").alias("component_id"),
+                "copies", (place == F.col("keep")).alias("kept"))
+    )
+
+
+def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """Find the paragraphs that occur more than once, equal or nearly so, and the stretches
+    of ``min_words`` equal words, which also reach over the edges of paragraphs.
+
+    Returns one row per repeated paragraph or stretch: doc_id, first_word and n_words (its
+    place, in words from 0), component_id (equal for those that are linked), copies (members
+    of the component) and kept: true for the first one by doc_id and place, false for those
+    to remove. Rows of one text may overlap. Repeated paragraphs that follow each other in a
+    text must have ``min_words`` words together; chance repeats of a phrase are shorter. Null, empty and short texts and
     rows without doc_id have no paragraphs; rows that repeat a doc_id count as one more text.
     """
     table = materialize_table(paragraph_table(documents, tune_bands(similarity)), "paragraphs")
@@ -268,9 +329,10 @@ def repeated_passages(documents: DataFrame, similarity: float = SIMILARITY, min_
     runs = found.withColumn("new", F.when(last_end == F.col("first_word"), 0).otherwise(1))
     runs = runs.withColumn("run", F.sum("new").over(in_text))
     words = F.sum("n_words").over(Window.partitionBy("doc_id", "run"))
-    return runs.withColumn("run_words", words).where(F.col("run_words") >= min_words).select(
+    similar = runs.withColumn("run_words", words).where(F.col("run_words") >= min_words).select(
         "doc_id", "first_word", "n_words", "component_id", "copies",
         (F.struct("doc_id", "first_word") == F.col("keep")).alias("kept"))
+    return similar.unionByName(repeated_stretches(documents, min_words))
 
 
 def passage_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
