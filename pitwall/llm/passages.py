@@ -30,10 +30,10 @@ from pitwall.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BAND_ROWS = 2
-BAND_RECALL = 0.95
+BAND_RECALL = 0.99
 
 # A cut is the smallest hash among this many words to either side: paragraphs have 7 words or
-# more and 13 on average, so that a passage of 50 words nearly always holds whole ones.
+# more and 13 on average.
 REACH = 6
 
 # Repeated paragraphs count when those that follow each other in a text have this many words;
