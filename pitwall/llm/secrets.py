@@ -23,8 +23,11 @@ TRAINING_ROWS = 50_000
 # Names that a credential is assigned to.
 NAMES = r"passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth"
 
-# A value assigned to such a name, or a long run of the characters that keys are made of.
-ASSIGNED = re.compile(rf"(?i)(?:{NAMES})\w{{0,20}}[\"']?\s{{0,3}}(?:=>|:=|=|:)\s{{0,3}}[\"']?([^\s\"'<>]{{6,200}})")
+# A value assigned to such a name, or a long run of the characters that keys are made of. In
+# the query of a url a value ends before the next parameter.
+ASSIGNED = re.compile(
+    rf"(?i)(?P<query>[?&][\w.-]{{0,20}}?)?(?:{NAMES})\w{{0,20}}[\"']?\s*(?:=>|:=|=|:)\s*[\"']?"
+    r"(?P<value>(?(query)[^\s\"'<>&#]{6,}|[^\s\"'<>]{6,}))")
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 NAMED = re.compile(rf"(?i){NAMES}")
 
@@ -41,18 +44,21 @@ WORDS = (
 ).split()
 READS = re.compile("|".join(sorted(WORDS, key=len, reverse=True)))
 
+# Different characters that keys are made of: a longer value must repeat some.
+ALPHABET = 64
+
 FEATURES = ("length", "digits", "capitals", "changes", "repeats", "language", "in_path", "slashes", "named", "quoted", "stand_in")
 
 
 def findings_in(text: str | None) -> list[tuple]:
     """(start, length, features...) of every possible credential in a text, by place."""
-    spans = {}
-    for match in ASSIGNED.finditer(text or ""):
-        spans[match.start(1)] = match.end(1)
-    taken = sorted(spans.items())
-    for match in LONG_RUN.finditer(text or ""):
-        if not any(a < match.end() and match.start() < b for a, b in taken):
-            spans[match.start()] = match.end()
+    text = text or ""
+    matches = list(ASSIGNED.finditer(text))
+    spans = {match.start("value"): match.end("value") for match in matches}
+    assigned = set(spans)
+    # Long runs are searched in what lies between the assignments.
+    for a, b in zip([0, *spans.values()], [*(match.start() for match in matches), len(text)]):
+        spans |= {a + match.start(): a + match.end() for match in LONG_RUN.finditer(text[a:b])}
     rows = []
     for start, end in sorted(spans.items()):
         value, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 20]
@@ -60,10 +66,10 @@ def findings_in(text: str | None) -> list[tuple]:
         n = len(value)
         rows.append((
             start, n, float(n), float((kinds == 0).mean()), float((kinds == 1).mean()),
-            float((kinds[1:] != kinds[:-1]).sum() / max(1, n - 1)), 1 - len(set(value)) / n,
+            float((kinds[1:] != kinds[:-1]).sum() / max(1, n - 1)), 1 - len(set(value)) / min(n, ALPHABET),
             sum(map(len, READS.findall(value.lower()))) / n,
             float(bool(re.search(r"[/\\.]$|://\S*$", before))), float(value.count("/")),
-            float(bool(NAMED.search(before))), float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
+            float(start in assigned or bool(NAMED.search(before))), float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
             float(bool(STAND_INS.search(value) or STAND_INS.search(before[-15:]))),
         ))
     return rows
