@@ -31,6 +31,12 @@ ASSIGNED = re.compile(
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 NAMED = re.compile(rf"(?i){NAMES}")
 
+# Keys whose issuer gives them a form of their own; they need no name beside them.
+KNOWN_FORM = re.compile(
+    r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsur]_[A-Za-z0-9]{36,}|github_pat_\w{60,}|glpat-[\w-]{20,}"
+    r"|xox[abeprs]-[A-Za-z0-9-]{20,}|[rs]k_live_[A-Za-z0-9]{20,}|AIza[\w-]{35}"
+    r"|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,})(?![A-Za-z0-9])")
+
 # Words that show a value to be a stand-in.
 STAND_INS = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your|test|fake|xxxx")
 
@@ -47,7 +53,8 @@ READS = re.compile("|".join(sorted(WORDS, key=len, reverse=True)))
 # Different characters that keys are made of: a longer value must repeat some.
 ALPHABET = 64
 
-FEATURES = ("length", "digits", "capitals", "changes", "repeats", "language", "in_path", "slashes", "named", "quoted", "stand_in")
+FEATURES = ("length", "digits", "capitals", "changes", "repeats", "language", "in_path", "slashes", "named", "quoted", "stand_in",
+            "known_form")
 
 
 def findings_in(text: str | None) -> list[tuple]:
@@ -56,9 +63,12 @@ def findings_in(text: str | None) -> list[tuple]:
     matches = list(ASSIGNED.finditer(text))
     spans = {match.start("value"): match.end("value") for match in matches}
     assigned = set(spans)
-    # Long runs are searched in what lies between the assignments.
+    # Keys of a known form and long runs are searched in what lies between the assignments.
     for a, b in zip([0, *spans.values()], [*(match.start() for match in matches), len(text)]):
-        spans |= {a + match.start(): a + match.end() for match in LONG_RUN.finditer(text[a:b])}
+        known = [(a + match.start(), a + match.end()) for match in KNOWN_FORM.finditer(text[a:b])]
+        spans |= dict(known)
+        for c, d in zip([a, *(end for _, end in known)], [*(start for start, _ in known), b]):
+            spans |= {c + match.start(): c + match.end() for match in LONG_RUN.finditer(text[c:d])}
     rows = []
     for start, end in sorted(spans.items()):
         value, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 20]
@@ -68,9 +78,9 @@ def findings_in(text: str | None) -> list[tuple]:
             start, n, float(n), float((kinds == 0).mean()), float((kinds == 1).mean()),
             float((kinds[1:] != kinds[:-1]).sum() / max(1, n - 1)), 1 - len(set(value)) / min(n, ALPHABET),
             sum(map(len, READS.findall(value.lower()))) / n,
-            float(bool(re.search(r"[/\\.]$|://\S*$", before))), float(value.count("/")),
+            float(bool(re.search(r"[/\\.]$|://[^\s?#]*$", before))), float(value.count("/")),
             float(start in assigned or bool(NAMED.search(before))), float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
-            float(bool(STAND_INS.search(value) or STAND_INS.search(before[-15:]))),
+            float(bool(STAND_INS.search(value))), float(bool(KNOWN_FORM.search(value))),
         ))
     return rows
 
@@ -87,12 +97,20 @@ def possible_secrets(documents: DataFrame) -> DataFrame:
         search, "doc_id long, start int, chars int, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
+def known_keys() -> Column:
+    """Whether a finding is a key of a known form and no stand-in."""
+    return (F.col("known_form") == 1) & (F.col("stand_in") == 0)
+
+
 def clear_cases() -> Column:
-    """Label of the findings that need no judgement, else null: 1 for a random value under a
-    credential's name, 0 for stand-ins, paths and words."""
+    """Label of the findings that need no judgement, else null: 1 for keys of a known form and
+    for a random value under a credential's name, 0 for stand-ins, paths and words."""
     mixed = (F.col("digits") > 0.15) & (F.col("changes") > 0.2) & (F.col("language") < 0.3)
     return (
-        F.when((F.col("stand_in") == 1) | (F.col("in_path") == 1) | (F.col("slashes") > 2), 0.0)
+        F.when(known_keys(), 1.0)
+        # One character in 64 of a random value is a slash; paths have far more.
+        .when((F.col("stand_in") == 1) | (F.col("in_path") == 1)
+              | (F.col("slashes") > F.greatest(F.lit(2.0), F.col("length") / 16)), 0.0)
         .when((F.col("named") == 1) & mixed, 1.0)
         .when((F.col("digits") == 0) & (F.col("changes") < 0.1), 0.0)
     )
@@ -104,7 +122,8 @@ def judged_secrets(documents: DataFrame, labelled: DataFrame | None = None,
 
     ``labelled`` holds reviewed findings: the columns of ``FEATURES`` and label (1 for a true
     credential, 0 for a false finding). Without it the forest learns from the findings that
-    are clear by rule (``clear_cases``) and judges all of them.
+    are clear by rule (``clear_cases``) and judges all of them but the keys of a known form,
+    which are true: they can be too few to learn from.
 
     Returns doc_id, start and length (the value's place in the text, in characters), score
     (probability of a true credential) and is_secret. Null and empty texts have no findings;
@@ -113,6 +132,7 @@ def judged_secrets(documents: DataFrame, labelled: DataFrame | None = None,
     """
     checkpoint_dir(documents.sparkSession)
     found = materialize_table(possible_secrets(documents), "possible-secrets")
+    certain = F.lit(False) if labelled is not None else known_keys()
     labelled = labelled if labelled is not None else found.select(*FEATURES, clear_cases().alias("label"))
     labelled = labelled.where("label is not null").select(*FEATURES, "label")
     kinds = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
@@ -124,7 +144,7 @@ def judged_secrets(documents: DataFrame, labelled: DataFrame | None = None,
     sample = labelled.where(F.pmod(F.xxhash64(*FEATURES), steps[F.col("label").cast("double")]) == 0)
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=5)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(sample)
-    score = vector_to_array("probability")[1]
+    score = F.when(certain, 1.0).otherwise(vector_to_array("probability")[1])
     return model.transform(found).select(*place, score.alias("score"), (score >= 0.5).alias("is_secret"))
 
 
