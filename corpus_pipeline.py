@@ -18,8 +18,14 @@ from pitwall.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and texts without letters."""
-    found = languages.predicted(languages.learn(docs), F.col("text"))
+    """Drop documents in which no language can be found: null texts and texts without letters.
+
+    Without any labelled document no language is learned; all texts with letters stay then.
+    """
+    model = languages.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = languages.predicted(model, F.col("text"))
     return docs.where(found["lang_pred"] != languages.UNKNOWN)
 
 
