@@ -45,9 +45,10 @@ def with_session_metrics(summary: DataFrame, session: Sequence[str] = SESSION, d
 
     DriverBestLap, Best_S1..3 and DriverTheoBest are per driver-session; MinLapTime,
     SessionRank (dense, 1 = fastest, NULL stays NULL), DeltaToLeader and TheoreticalDelta
-    compare them within the session; DeltaToTeammate compares the driver's best lap under
-    this team name with the best lap of anyone under that name in the session (so the
-    faster teammate gets 0). A NULL team name gets a NULL teammate gap.
+    compare them within the session; DeltaToTeammate compares DriverBestLap with the best
+    lap of anyone under this team name in the session. So the faster teammate gets 0, and a
+    driver listed under two names can be ahead of one of them. A NULL team name gets a NULL
+    teammate gap.
     """
     session = list(session)
     w_ds = Window.partitionBy(*session, driver)
@@ -68,7 +69,7 @@ def with_session_metrics(summary: DataFrame, session: Sequence[str] = SESSION, d
             .withColumn("TheoSessionBest", F.min(theo).over(w_s))
             .withColumn("TheoreticalDelta", theo - F.col("TheoSessionBest"))
             .withColumn("TeamBestLap", F.when(F.col(team).isNotNull(), F.min("best_lap").over(w_team)))
-            .withColumn("DeltaToTeammate", F.col("best_lap") - F.col("TeamBestLap")))
+            .withColumn("DeltaToTeammate", best - F.col("TeamBestLap")))
 
 
 def with_weekend_conditions(summary: DataFrame, config: RacingConfig = DEFAULT,

@@ -145,7 +145,7 @@ def train_and_evaluate_frame(spark: SparkSession, features: DataFrame, inputs: D
     ev.formatted_report(stored_report).write.mode("overwrite").parquet(f"{out_dir}/event_report_text")
     board = ev.leaderboard(stored)
     ev.formatted_leaderboard(board).write.mode("overwrite").parquet(f"{out_dir}/leaderboard_text")
-    return board.withColumn("pole_hits", F.col("pole_hits").cast("int"))
+    return board
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:

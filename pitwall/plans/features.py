@@ -203,7 +203,7 @@ def gap_to_leader(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gap_to_teammate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seconds each driver's best lap (under a team name) loses to that team's best lap."""
+    """Seconds each driver's best lap loses to the best lap of the team."""
     return _metrics(spark, base_dir).select(*DRIVER_SESSION, "TeamName", "DeltaToTeammate")
 
 

@@ -29,7 +29,7 @@ team_best AS (
   SELECT {_S}, TeamName, min(LapTime) AS team_best FROM lap_table WHERE TeamName IS NOT NULL GROUP BY ALL),
 dt_metrics AS (
   SELECT d.series_id, d.Year, d.EventName, d.SessionType, d.Driver, d.TeamName,
-         m.SessionRank, m.DeltaToLeader, d.best_lap - t.team_best AS DeltaToTeammate, m.TheoreticalDelta
+         m.SessionRank, m.DeltaToLeader, m.DriverBestLap - t.team_best AS DeltaToTeammate, m.TheoreticalDelta
   FROM dt_best d
   JOIN ds_metrics m USING ({_DS})
   LEFT JOIN team_best t ON d.series_id = t.series_id AND d.Year = t.Year AND d.EventName = t.EventName

@@ -45,6 +45,13 @@ def test_teammate_gap_counts_own_laps_and_null_team_is_alone(spark):
     assert got == {"A": (0.0,), "C": (1.5,), "B": (None,), "Z": (None,)}
 
 
+def test_teammate_gap_of_a_driver_under_two_team_names(spark):
+    df = laps(spark, [dict(Driver="A", LapTime=90.0, TeamName="T"), dict(Driver="A", LapTime=92.0, TeamName="T LTD"),
+                      dict(Driver="B", LapTime=91.0, TeamName="T LTD"), dict(Driver="C", LapTime=89.5, TeamName="T")])
+    got = {(r["Driver"], r["TeamName"]): r["DeltaToTeammate"] for r in metrics(df).collect()}
+    assert got == {("A", "T"): 0.5, ("A", "T LTD"): -1.0, ("B", "T LTD"): 0.0, ("C", "T"): 0.0}
+
+
 def test_ideal_lap_is_sum_of_own_best_sectors(spark):
     df = laps(spark, [dict(Driver="A", Sector1Time=30.0, Sector2Time=30.0, Sector3Time=30.0),
                       dict(Driver="B", Sector1Time=29.0, Sector2Time=31.0, Sector3Time=31.0),
