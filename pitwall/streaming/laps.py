@@ -13,27 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.config import DEFAULT, DRIVER_SESSION, WEEKEND, RacingConfig
+from pitwall.config import DEFAULT, WEEKEND, RacingConfig
 from pitwall.operators.session_metrics import (driver_session_level, team_session_summary,
                                                with_session_metrics, with_weekend_conditions)
 from pitwall.plans.ingest import RAW_SESSION
-from pitwall.plans.lap_store import LAP_SESSION, LapStore, read_partitioned, replace_keys
-from pitwall.session import new_work_path, path_exists
+from pitwall.plans.lap_store import LAP_SESSION, LapStore, lap_sessions
+from pitwall.session import new_work_path
+from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.tables import SCHEMAS, read_stream, read_table, table_path
 
-RANK_COLUMNS = DRIVER_SESSION + ("SessionRank", "DeltaToLeader")
-CONDITION_COLUMNS = WEEKEND + ("WeekendRainFlag", "AvgPreQualiTemp")
-
-
-def _lap_session_keys(touched: DataFrame) -> DataFrame:
-    return touched.select(F.col("series_id"), F.col("season").alias("Year"), F.col("event_name").alias("EventName"),
-                          F.col("session_type").alias("SessionType"))
-
 
 def session_ranks_of(laps: DataFrame) -> DataFrame:
     """Rank and gap to the leader per driver-session."""
     metrics = with_session_metrics(team_session_summary(laps).repartition(*WEEKEND))
-    return driver_session_level(metrics, ["SessionRank", "DeltaToLeader"]).select(*RANK_COLUMNS)
+    return driver_session_level(metrics, ["SessionRank", "DeltaToLeader"])
 
 
 def weekend_conditions_of(laps: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
@@ -60,24 +53,15 @@ class LiveLaps:
         self.ranks = ranks
         self.conditions = conditions
         self.config = config
-
-    @property
-    def weather_path(self) -> str:
-        return f"{self.root}/weather"
-
-    @property
-    def ranks_path(self) -> str:
-        return f"{self.root}/session_ranks"
-
-    @property
-    def conditions_path(self) -> str:
-        return f"{self.root}/weekend_conditions"
+        self.samples = KeyedTable(spark, f"{self.root}/weather", RAW_SESSION, "season")
+        self.rank_table = KeyedTable(spark, f"{self.root}/session_ranks", LAP_SESSION, "Year")
+        self.condition_table = KeyedTable(spark, f"{self.root}/weekend_conditions", WEEKEND, "Year")
 
     def weather(self) -> DataFrame:
         if self.static_weather is not None:
             return self.static_weather
-        if path_exists(self.spark, self.weather_path):
-            return read_partitioned(self.spark, self.weather_path, SCHEMAS["weather_samples"].fieldNames())
+        if self.samples.exists():
+            return self.samples.read()
         return self.spark.createDataFrame([], SCHEMAS["weather_samples"])
 
     def apply(self, laps: DataFrame, samples: DataFrame | None = None) -> None:
@@ -88,33 +72,28 @@ class LiveLaps:
         if samples is not None and not samples.isEmpty():
             samples = samples.dropDuplicates(list(RAW_SESSION) + ["sample_time"])
             extra = samples.select(*RAW_SESSION).distinct()
-            if path_exists(self.spark, self.weather_path):
-                old = read_partitioned(self.spark, self.weather_path, samples.columns).join(extra, list(RAW_SESSION), "left_semi")
-                merged = old.unionByName(samples).dropDuplicates(list(RAW_SESSION) + ["sample_time"])
-            else:
-                merged = samples
-            replace_keys(self.spark, self.weather_path, merged, extra, RAW_SESSION, "season")
+            if self.samples.exists():
+                samples = self.samples.read(extra).unionByName(samples).dropDuplicates(list(RAW_SESSION) + ["sample_time"])
+            self.samples.replace(samples, extra)
         touched = self.store.merge(laps, self.weather(), self.calendar, extra)
         if not (self.ranks or self.conditions):
             return
-        sessions = _lap_session_keys(touched)
-        laps_now = self.store.laps()
+        sessions = lap_sessions(touched)
         if self.ranks:
-            fresh = session_ranks_of(laps_now.join(sessions, list(LAP_SESSION), "left_semi"))
-            replace_keys(self.spark, self.ranks_path, fresh, sessions, LAP_SESSION, "Year")
+            self.rank_table.replace(session_ranks_of(self.store.laps(sessions)), sessions)
         if self.conditions:
             weekends = sessions.select(*WEEKEND).distinct()
-            fresh = weekend_conditions_of(laps_now.join(weekends, list(WEEKEND), "left_semi"), self.config)
-            replace_keys(self.spark, self.conditions_path, fresh, weekends, WEEKEND, "Year")
+            laps = self.store.laps().join(weekends, list(WEEKEND), "left_semi")
+            self.condition_table.replace(weekend_conditions_of(laps, self.config), weekends)
 
     def laps(self) -> DataFrame:
         return self.store.laps()
 
     def session_ranks(self) -> DataFrame:
-        return read_partitioned(self.spark, self.ranks_path, RANK_COLUMNS)
+        return self.rank_table.read()
 
     def weekend_conditions(self) -> DataFrame:
-        return read_partitioned(self.spark, self.conditions_path, CONDITION_COLUMNS)
+        return self.condition_table.read()
 
 
 def run_lap_stream(spark: SparkSession, lap_source: str, live: LiveLaps, checkpoint: str,

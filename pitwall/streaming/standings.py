@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans.lap_store import read_partitioned, replace_keys
-from pitwall.session import new_work_path, path_exists
+from pitwall.session import new_work_path
+from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.standings import ROUND_KEY, quarantine_snapshots, standings_rows
 from pitwall.sources.tables import SCHEMAS, read_stream, table_path
 
@@ -27,43 +27,29 @@ class LiveStandings:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    @property
-    def snapshots_path(self) -> str:
-        return f"{self.root}/snapshots"
-
-    @property
-    def standings_path(self) -> str:
-        return f"{self.root}/standings"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejected"
+        self.snapshots = KeyedTable(spark, f"{self.root}/snapshots", ROUND, "season")
+        self.rows = KeyedTable(spark, f"{self.root}/standings", ROUND, "season")
+        self.rejects = KeyedTable(spark, f"{self.root}/rejected", ("snapshot_id", "season"), "season")
 
     def apply(self, batch: DataFrame) -> None:
         if batch.isEmpty():
             return
-        spark = self.spark
         batch = batch.dropDuplicates(["snapshot_id"])
         rounds = batch.select(*ROUND).distinct().checkpoint(eager=True)
-        replace_keys(spark, self.rejects_path, quarantine_snapshots(batch).select(*REJECT_COLUMNS),
-                     batch.select("snapshot_id", "season").distinct(), ["snapshot_id", "season"], "season")
+        self.rejects.replace(quarantine_snapshots(batch).select(*REJECT_COLUMNS), batch)
         snap_cols = SCHEMAS["standings_snapshots"].fieldNames()
-        if path_exists(spark, self.snapshots_path):
-            old = read_partitioned(spark, self.snapshots_path, snap_cols).join(rounds, list(ROUND), "left_semi")
-            stored = old.unionByName(batch.select(*snap_cols)).dropDuplicates(["snapshot_id"])
-        else:
-            stored = batch.select(*snap_cols)
+        stored = batch.select(*snap_cols)
+        if self.snapshots.exists():
+            stored = self.snapshots.read(rounds).unionByName(stored).dropDuplicates(["snapshot_id"])
         stored = stored.checkpoint(eager=True)
-        replace_keys(spark, self.snapshots_path, stored, rounds, ROUND, "season")
-        fresh = standings_rows(stored, None).select(*STANDINGS_COLUMNS)
-        replace_keys(spark, self.standings_path, fresh, rounds, ROUND, "season")
+        self.snapshots.replace(stored, rounds)
+        self.rows.replace(standings_rows(stored, None).select(*STANDINGS_COLUMNS), rounds)
 
     def standings(self) -> DataFrame:
-        return read_partitioned(self.spark, self.standings_path, STANDINGS_COLUMNS)
+        return self.rows.read()
 
     def rejected(self) -> DataFrame:
-        return read_partitioned(self.spark, self.rejects_path, REJECT_COLUMNS)
+        return self.rejects.read()
 
 
 def run_standings_stream(spark: SparkSession, source: str, live: LiveStandings, checkpoint: str,

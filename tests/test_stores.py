@@ -128,3 +128,27 @@ def test_features_from_stored_tables_equal_features_from_feeds(spark, small_dir)
     run_standings_ingest(spark, small_dir, drivers, teams)
     stored = feature_table_from_store(spark, laps_path, drivers, teams, small_dir)
     assert spark_rows(stored) == spark_rows(feature_table(spark, small_dir))
+
+
+def test_merging_one_session_leaves_the_files_of_all_others(spark, small_dir):
+    records = read_table(spark, small_dir, "lap_records")
+    weather, calendar = read_table(spark, small_dir, "weather_samples"), read_table(spark, small_dir, "event_calendar")
+    store = LapStore(spark, new_work_path(spark, "store"))
+    store.load(records, weather, calendar)
+
+    def files():
+        root = local_path(store.lap_table.path)
+        paths = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.endswith(".parquet")]
+        return {p: os.stat(p).st_mtime_ns for p in paths if "/rows/" in p}
+
+    before, rows = files(), spark_rows(store.laps())
+    one = store.laps().select("series_id", "Year", "EventName", "SessionType").first()
+    again = records.where((F.col("series_id") == one[0]) & (F.col("season") == one[1]) & (F.col("event_name") == one[2])
+                          & (F.col("session_type") == one[3]))
+    store.merge(again, weather, calendar)
+    after = files()
+    assert before.items() <= after.items()
+    written = spark.read.parquet(*[p for p in after if p not in before])
+    assert [tuple(r) for r in written.select("series_id", "EventName", "SessionType").distinct().collect()] == [
+        (one[0], one[2], one[3])]
+    assert spark_rows(store.laps()) == rows
