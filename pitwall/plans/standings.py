@@ -30,7 +30,11 @@ def constructor_standings_frame(snapshots: DataFrame) -> DataFrame:
 def standings_frames(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(driver standings, constructor standings) from one resolution of both kinds, so the
     two share their shuffles instead of each scanning and aggregating the snapshots."""
-    both = standings_rows(snapshots, None)
+    return split_standings(standings_rows(snapshots, None))
+
+
+def split_standings(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(driver standings, constructor standings) from rows of both kinds."""
     drivers = both.filter(F.col("kind") == "driver").withColumnRenamed("code", "Driver")
     teams = both.filter(F.col("kind") == "constructor").withColumnRenamed("code", "TeamName")
     return drivers.select(*DRIVER_STANDINGS_COLUMNS), teams.select(*CONSTRUCTOR_STANDINGS_COLUMNS)

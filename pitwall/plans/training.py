@@ -96,11 +96,13 @@ def category_codes_frame(features: DataFrame, columns=CODED_COLUMNS) -> DataFram
     return sorted_codes(pairs, "column_name", "value")
 
 
-def model_inputs_frame(features: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
+def model_inputs_frame(features: DataFrame, config: RacingConfig = DEFAULT, unlabelled: bool = False) -> DataFrame:
     """Labelled rows with ``features``: the model columns as doubles in order, names replaced
-    by their codes, missing values kept as NULL."""
+    by their codes, missing values kept as NULL. ``unlabelled`` keeps the holdout season's
+    rows without a label too, to be scored."""
     codes = category_codes_frame(features)
-    rows = (features.filter(F.col(config.target).isNotNull() & (F.col("Year") <= config.holdout_year))
+    usable = F.col(config.target).isNotNull() | (F.lit(unlabelled) & (F.col("Year") == config.holdout_year))
+    rows = (features.filter(usable & (F.col("Year") <= config.holdout_year))
             .withColumn("split", F.when(F.col("Year") < config.holdout_year, F.lit("train")).otherwise(F.lit("test")))
             .withColumn("label", F.col(config.target)))
     for c in CODED_COLUMNS:
@@ -113,10 +115,12 @@ def model_inputs_frame(features: DataFrame, config: RacingConfig = DEFAULT) -> D
 
 
 def optional_inputs(config: RacingConfig = DEFAULT) -> list[int]:
-    """Places of the model inputs that can be missing: session metrics and last year's result."""
+    """Places of the model inputs that can be missing: session metrics, last year's result and,
+    before a weekend's qualifying, form, temperature and top speed."""
     metrics = tuple(f"{m}_" for m in config.metrics)
     names = model_feature_list(feature_columns(config), config)
-    return [i for i, n in enumerate(names) if n.startswith(metrics) or n.endswith("_LastYear")]
+    return [i for i, n in enumerate(names) if n.startswith(metrics)
+            or n.endswith("_LastYear") or n in ("RecentQForm", "AvgPreQualiTemp", "MaxSpeedST")]
 
 
 def to_vectors(inputs: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
@@ -128,7 +132,8 @@ def to_vectors(inputs: DataFrame, config: RacingConfig = DEFAULT) -> DataFrame:
 
 
 def fit_model(inputs: DataFrame, spec: ModelSpec, config: RacingConfig = DEFAULT):
-    """Fit one ensemble on the 'train' rows and score the 'test' rows.
+    """Fit one ensemble on the 'train' rows and score the 'test' rows, whether or not they
+    have a label.
 
     Returns (fitted model, predictions). The training rows are persisted for the many passes
     the trees make; boosted fits checkpoint their state every 10 rounds to the shared

@@ -32,7 +32,7 @@ class LiveStandings:
         self.rejects = KeyedTable(spark, f"{self.root}/rejected", ("snapshot_id", "season"), "season")
 
     def apply(self, batch: DataFrame) -> None:
-        if batch.isEmpty():
+        if batch.isEmpty() and self.rows.exists():
             return
         batch = batch.dropDuplicates(["snapshot_id"])
         rounds = batch.select(*ROUND).distinct().checkpoint(eager=True)
