@@ -11,5 +11,6 @@ Each module holds one operator and the job that applies it to the landed text ta
 * ``urls``           url rules and a boosted-tree verdict for the rest
 * ``simhash``        near-equal documents (SimHash, vantage-point tree)
 * ``packing``        token sequences of equal length (first-fit decreasing)
+* ``prefix_trie``    conversations that begin alike (bitmaps of conversations)
 * ``languages``      language identification (error-correcting output codes)
 """
