@@ -12,5 +12,6 @@ Each module holds one operator and the job that applies it to the landed text ta
 * ``simhash``        near-equal documents (SimHash, vantage-point tree)
 * ``packing``        token sequences of equal length (first-fit decreasing)
 * ``prefix_trie``    conversations that begin alike (bitmaps of conversations)
+* ``search``         ranked search with exact scores (terms shared out to owners)
 * ``languages``      language identification (error-correcting output codes)
 """
