@@ -13,5 +13,6 @@ Each module holds one operator and the job that applies it to the landed text ta
 * ``packing``        token sequences of equal length (first-fit decreasing)
 * ``prefix_trie``    conversations that begin alike (bitmaps of conversations)
 * ``search``         ranked search with exact scores (terms shared out to owners)
+* ``private_data``   personal data and the words that reveal it (corpus co-occurrence)
 * ``languages``      language identification (error-correcting output codes)
 """
