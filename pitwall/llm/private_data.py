@@ -119,22 +119,23 @@ def nearby_words(lines: DataFrame) -> DataFrame:
 def disclosures(near: DataFrame, texts: DataFrame) -> DataFrame:
     """(entity, word, share): how much of an entity's information a nearby word holds.
 
-    With N different lines in all ``texts``, of which c hold the entity, w the word and b the word
-    near the entity, the word tells log(bN / cw) of the log(N / c) that identify the entity: 1 if
-    it occurs nowhere else, 0 if it is as frequent as anywhere. Pairs that meet in fewer than
-    ``MIN_LINES`` different lines are left out: copies of one line prove nothing.
+    With N lines in all ``texts`` (each text's repeated lines once), of which c hold the entity, w
+    the word and b the word near the entity, the word tells log(bN / cw) of the log(N / c) that
+    identify the entity: 1 if it occurs nowhere else, 0 if it is as frequent as anywhere. Pairs
+    that meet in fewer than ``MIN_LINES`` different lines are left out: copies of one line prove
+    nothing.
     """
-    pairs = near.select("line", "entity", "word").distinct()
-    entities = pairs.select("entity", "line").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("c"))
-    both = pairs.groupBy("entity", "word").agg(F.count(F.lit(1)).alias("b")).where(F.col("b") >= MIN_LINES)
+    entities = near.select("entity", "row", "line").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("c"))
+    both = near.groupBy("entity", "word", "line").agg(F.count(F.lit(1)).alias("b")).groupBy("entity", "word").agg(
+        F.sum("b").alias("b"), F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= MIN_LINES)
     both = materialize_table(both.join(entities, "entity"), "private-pairs")
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("text"))
-    total = lines.select(F.xxhash64("text").alias("line")).distinct().count()
+    lines = F.array_distinct(F.split("text", "\n"))
+    total = texts.agg(F.sum(F.size(lines))).first()[0]
     words = (
-        lines.select(F.xxhash64("text").alias("line"), F.explode(_words(F.col("text"))).alias("word"))
-        .join(both.select("word").distinct(), "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("w"))
+        texts.select(F.explode(lines).alias("text")).select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+        .join(both.select("word").distinct(), "word").groupBy("word").agg(F.count(F.lit(1)).alias("w"))
     )
-    share = 1 - F.try_divide(F.log(F.col("w") / F.col("b")), F.log(F.lit(float(total)) / F.col("c")))
+    share = 1 - F.try_divide(F.log(F.col("w") / F.col("b")), F.log(F.lit(float(total or 0)) / F.col("c")))
     return both.join(words, "word").select("entity", "word", share.alias("share"))
 
 
