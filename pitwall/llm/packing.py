@@ -60,6 +60,8 @@ def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int
     other columns are ignored.
     """
     groups = documents.count() // group_documents + 1
+    # Each task packs its share of the groups one by one.
+    tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,7 +85,7 @@ def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int
     return (
         documents.select("doc_id", "text").mapInPandas(cut, "doc_id long, start long, doc_tokens long, ids binary")
         .withColumn("pack", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-        .repartition(groups, "pack").sortWithinPartitions("pack", "doc_id", "start")
+        .repartitionById(tasks, (F.col("pack") % tasks).cast("int")).sortWithinPartitions("pack", "doc_id", "start")
         .mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
     )
 

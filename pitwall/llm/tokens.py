@@ -19,8 +19,15 @@ import pyarrow.compute as pc
 # The mark between chunks; texts that hold it are encoded whole.
 CUT = "\x00"
 
-# Chunks kept per Python worker before the memory is emptied (about 150 bytes each).
-MAX_CHUNKS = 1_000_000
+# Memory for chunks per Python worker, after which it is emptied, and what a chunk takes beside
+# its text.
+MAX_BYTES, CHUNK_BYTES = 120_000_000, 150
+
+# New chunks that go through the library in one call.
+SLICE_CHUNKS = 10_000
+
+# Latin letters only: normalizing turns some others into a letter and a mark.
+LETTERS = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{17f}]"
 
 # Texts per batch that are cut and looked up together, in characters.
 BATCH_CHARS = 2_000_000
@@ -32,14 +39,22 @@ class ChunkEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a worker per core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         # With a normalizer that drops white space, borders are all spaces and line ends;
         # without one, a word owns the single space before it.
         self.keeps_space = spec["normalizer"] is None
+        self.lowers = any(n["type"] == "Lowercase" for n in (spec["normalizer"] or {}).get("normalizers", []))
         self.mark = next(t["content"] for t in spec["added_tokens"] if t["special"])
         self.mark_id = self.tokenizer.token_to_id(self.mark)
+        # Tokens that begin a word after a space (written as a G with a dot), or that end a word.
+        suffix = spec["model"]["end_of_word_suffix"]
+        self.borders = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.borders[[i for token, i in self.tokenizer.get_vocab().items()
+                      if (token[0] == "\u0120" if self.keeps_space else suffix and token.endswith(suffix))]] = True
         # Texts whose tokens may cross a border: long or closing runs of white space, white
         # space other than blank and line end, marks, and special tokens spelled out.
         runs = r"[ \n]{3}|[ \n]{2}$|" if self.keeps_space else ""
@@ -51,16 +66,31 @@ class ChunkEncoder:
         self.flat = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 18, np.int64)
         self.sizes = np.zeros(1 << 18, np.int64)
-        self.used = 0
+        self.used = self.held = 0
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks in one call, parted by a special token."""
-        ids = np.asarray(self.tokenizer.encode(self.mark.join(chunks), add_special_tokens=False).ids, np.uint32)
-        ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids))
-        if len(ends) != len(chunks):
+        """Encode new chunks and keep their ids."""
+        is_word = pc.match_substring_regex(pa.array(chunks), rf"^{' ' if self.keeps_space else ''}{LETTERS}+$")
+        is_word = is_word.to_numpy(zero_copy_only=False).tolist()
+        for words in (True, False):
+            group = [chunk for chunk, word in zip(chunks, is_word) if word is words]
+            for start in range(0, len(group), SLICE_CHUNKS):
+                self._keep(group[start:start + SLICE_CHUNKS], words)
+
+    def _keep(self, chunks: list[str], words: bool) -> None:
+        """Encode chunks in one call. Where all are single words, their own tokens show the
+        borders; others are parted by a special token."""
+        text = (self.mark if not words else "" if self.keeps_space else " ").join(chunks)
+        ids = np.asarray(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        if words and self.keeps_space:
+            sizes = np.diff(np.flatnonzero(self.borders[ids]), append=len(ids))
+        elif words:
+            sizes = np.diff(np.flatnonzero(self.borders[ids]), prepend=-1)
+        else:
+            sizes = np.diff(np.append(np.flatnonzero(ids == self.mark_id), len(ids)), prepend=-1) - 1
+            ids = ids[ids != self.mark_id]
+        if len(sizes) != len(chunks):
             raise ValueError("a chunk holds a special token")
-        sizes = np.diff(ends, prepend=-1) - 1
-        ids = ids[ids != self.mark_id]
         first, n = len(self.rows), len(chunks)
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
@@ -71,21 +101,22 @@ class ChunkEncoder:
         self.sizes[first:first + n] = sizes
         self.starts[first:first + n] = self.used + np.cumsum(sizes) - sizes
         self.used += len(ids)
+        self.held += sum(map(len, chunks)) + CHUNK_BYTES * n
         self.rows.update(zip(chunks, range(first, first + n)))
 
     def _plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts of texts in which every border is safe."""
-        # Latin letters only: normalizing turns some others into a letter and a mark.
-        letters = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{17f}]"
-        texts = pc.replace_substring_regex(texts, rf"({letters})([.,])([ \n]|$)", "\\1\x00\\2\\3")
+        if self.lowers:  # Fewer different words.
+            texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring_regex(texts, rf"({LETTERS})([.,])([ \n]|$)", "\\1\x00\\2\\3")
         if self.keeps_space:
             texts = pc.replace_substring(pc.replace_substring(texts, " ", "\x00 "), "\n", "\x00\n\x00")
         else:
             texts = pc.replace_substring(pc.replace_substring(texts, " ", CUT), "\n", CUT)
         lists = pc.split_pattern(texts, CUT)
         coded = pc.dictionary_encode(lists.flatten())
-        words = coded.dictionary.to_pylist()
-        if len(self.rows) + len(words) > MAX_CHUNKS:
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self.held > MAX_BYTES:
             self.clear()
         if new := [w for w in words if w not in self.rows]:
             self._learn(new)
