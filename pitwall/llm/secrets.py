@@ -151,7 +151,10 @@ def judged_secrets(documents: DataFrame, labelled: DataFrame | None = None,
 def without_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every true credential replaced by ``mark``; all other rows and
     columns stay as they are, but ``n_chars``, if there, follows the new text."""
-    found = materialize_table(judged_secrets(documents).where("is_secret and doc_id is not null"), "secrets")
+    # Places belong to a row, as ids may repeat or be missing.
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    texts = numbered.select(F.col("_row").alias("doc_id"), "text")
+    found = materialize_table(judged_secrets(texts).where("is_secret"), "secrets")
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"))
     spans = materialize_table(spans.select(F.col("doc_id").alias("_found_in"), F.col("spans").alias("_spans")), "secret-spans")
     # Spans from the end on, so that earlier places stay right.
@@ -160,7 +163,7 @@ def without_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
         lambda text, span: F.concat(F.substring(text, F.lit(1), span["start"]), F.lit(mark),
                                     F.substring(text, span["start"] + span["length"] + 1, F.length(text))))
     text = F.when(F.col("_spans").isNotNull(), clean).otherwise(F.col("text"))
-    joined = documents.join(spans, F.col("doc_id") == F.col("_found_in"), "left").withColumn("text", text)
+    joined = numbered.join(spans, F.col("_row") == F.col("_found_in"), "left").withColumn("text", text)
     if "n_chars" in documents.columns:
         changed = F.when(F.col("_spans").isNotNull(), F.length("text").cast(documents.schema["n_chars"].dataType))
         joined = joined.withColumn("n_chars", F.coalesce(changed, F.col("n_chars")))
