@@ -17,30 +17,41 @@ from pitwall.session import materialize_table
 from pitwall.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row: ids may repeat or be missing, and a stage decides
+    on rows. A stored table gives its rows the same numbers whenever it is read."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents in which no language can be found: null texts and texts without letters.
+    """Drop documents in which no language can be found (null texts and texts without letters),
+    and give the predicted language to those without one.
 
     Without any labelled document no language is learned; all texts with letters stay then.
     """
     model = languages.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = languages.predicted(model, F.col("text"))
-    return docs.where(found["lang_pred"] != languages.UNKNOWN)
+    found = docs.withColumn("_found", languages.predicted(model, F.col("text"))["lang_pred"])
+    known = found.where(F.col("_found") != languages.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near-equal ones, that with the smallest doc_id."""
-    groups = simhash.near_duplicates(docs)
-    repeats = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-equal ones, the first in the table."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    repeats = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(repeats, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = contamination.contaminated(docs, read_table(spark, base_dir, "benchmark"))
-    leaks = materialize_table(leaks.select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    texts = rows.select(F.col("_row").alias("doc_id"), "text")
+    leaks = contamination.contaminated(texts, read_table(spark, base_dir, "benchmark"))
+    leaks = materialize_table(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
