@@ -41,6 +41,18 @@ def lagged_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return df.withColumn(out, F.avg(value).over(w))
 
 
+def earlier_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Mean of ``value`` over all rows with the same ``keys`` that come strictly before in
+    ``order``; NULL when none do. Rows at the same place never count for each other.
+
+    Rows are summed up by place first, so the window runs over one row per place.
+    """
+    before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    places = df.groupBy(*keys, *order).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    mean = F.try_divide(F.sum("_sum").over(before), F.sum("_n").over(before))
+    return df.join(places.select(*keys, *order, mean.alias(out)), [*keys, *order], "left")
+
+
 def points_history(standings: DataFrame, entity: str, out: str, n: int = 3,
                    series: str = "series_id", season: str = "season", round_col: str = "round_after",
                    points: str = "points") -> DataFrame:

@@ -23,9 +23,12 @@ from pyspark.storagelevel import StorageLevel
 
 from pitwall.config import DEFAULT, RacingConfig
 from pitwall.operators.evaluation import feature_shares, top_k_features
+from pitwall.operators.history import earlier_mean
+from pitwall.operators.laps import event_rounds
 from pitwall.operators.lookup import sorted_codes
 from pitwall.plans.features import feature_columns, feature_table
 from pitwall.session import checkpoint_dir
+from pitwall.sources.tables import read_table
 
 KEY = ("series_id", "Year", "EventName", "Driver", "TeamName")
 CODED_COLUMNS = ("Driver", "TeamName", "EventName")
@@ -114,6 +117,18 @@ def model_inputs_frame(features: DataFrame, config: RacingConfig = DEFAULT, unla
     return rows.select(*KEY, "split", "label", F.array(*values).alias("features"))
 
 
+def name_label_means_frame(labelled: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Past results in place of names: for each labelled row and name column, ``<column>_mean`` is
+    the mean label of the same name in the same series over strictly earlier rounds. No row sees
+    its own weekend's labels or later ones."""
+    rows = labelled.join(
+        event_rounds(calendar).select("series_id", F.col("season").alias("Year"), F.col("event_name").alias("EventName"),
+                                      F.col("round_number").alias("_round")), ["series_id", "Year", "EventName"])
+    for name in CODED_COLUMNS:
+        rows = earlier_mean(rows, ["series_id", name], ["Year", "_round"], "label", f"{name}_mean")
+    return rows.select(*KEY, *[f"{name}_mean" for name in CODED_COLUMNS])
+
+
 def optional_inputs(config: RacingConfig = DEFAULT) -> list[int]:
     """Places of the model inputs that can be missing: session metrics, last year's result and,
     before a weekend's qualifying, form, temperature and top speed."""
@@ -217,6 +232,12 @@ def model_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialized_inputs(spark, base_dir)[1]
 
 
+def name_label_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver, team and event names of all labelled rows as their mean result so far."""
+    labelled = temporal_split_frame(feature_table(spark, base_dir)).checkpoint()
+    return name_label_means_frame(labelled, read_table(spark, base_dir, "event_calendar"))
+
+
 def _fit_one(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     _, inputs = materialized_inputs(spark, base_dir)
     return fit_model(inputs, model_by_name(name))[1]

@@ -40,3 +40,19 @@ MODEL_INPUTS = FEATURE_TABLE_WITH + _SPLIT_CTE + """
 SELECT s.series_id, s.Year, s.EventName, s.Driver, s.TeamName, s.split, s.label,
        [""" + ", ".join(_value(n) for n in _FEATURES) + """] AS features
 FROM split_rows s"""
+
+
+def _earlier_mean(name: str) -> str:
+    return (f"(SELECT avg(o.label) FROM placed o WHERE o.series_id = s.series_id AND o.{name} = s.{name} "
+            f"AND (o.Year < s.Year OR o.Year = s.Year AND o.RoundNumber < s.RoundNumber)) AS {name}_mean")
+
+
+NAME_LABEL_MEANS = FEATURE_TABLE_WITH + _SPLIT_CTE + """,
+event_round AS (
+  SELECT series_id, season AS Year, event_name AS EventName, min(round_number) AS RoundNumber
+  FROM event_calendar WHERE round_number > 0 GROUP BY ALL),
+placed AS (SELECT * FROM (SELECT series_id, Year, EventName, Driver, TeamName, label FROM split_rows)
+           JOIN event_round USING (series_id, Year, EventName))
+SELECT series_id, Year, EventName, Driver, TeamName, """ + ", ".join(
+    _earlier_mean(n) for n in ("Driver", "TeamName", "EventName")) + """
+FROM placed s"""

@@ -16,7 +16,7 @@ FEATURES = ["driver_best_laps", "session_ranks", "gap_to_leader", "gap_to_teamma
             "pre_quali_track_temp", "lap_clean_rounds", "driver_momentum", "team_momentum", "recent_q_form",
             "prior_year_qualifying", "event_track_types", "team_slugs", "track_type_one_hot", "build_feature_table",
             "pre_qualifying_features"]
-TRAINING = ["model_feature_columns", "temporal_split", "category_codes", "model_inputs"]
+TRAINING = ["model_feature_columns", "temporal_split", "category_codes", "model_inputs", "name_label_means"]
 EVALUATION = ["stand_in_ranked_predictions", "stand_in_pole_picks", "pick_outcomes", "overall_mae", "pole_accuracy",
               "pick_mae", "top3_accuracy", "model_leaderboard", "actual_pole_sitters", "event_report", "hit_matrix",
               "position_label_matrix"]
