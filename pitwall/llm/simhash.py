@@ -1,4 +1,9 @@
-"""Near-equal documents by SimHash fingerprints, searched with a vantage-point tree."""
+"""Near-equal documents by SimHash fingerprints, searched with vantage-point trees.
+
+Fingerprints are cut into a few parts, with a tree for each. Two fingerprints that differ in fewer
+bits than there are parts agree in one part at least, and so meet in a shard of its tree. Shards
+need not overlap, and each fingerprint is copied once per part however many there are.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.groups import each_group, join_labels
+from pitwall.llm.groups import each_group, join_labels, meeting_blocks
 from pitwall.llm.tokens import free_encoders
 from pitwall.session import materialize_table
 from pitwall.sources.tables import read_table
@@ -19,11 +24,11 @@ from pitwall.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 
-# Fingerprints, spread evenly by hash, that choose the tree's vantage points.
-TREE_SAMPLE = 20_000
+# Parts of a fingerprint, at least; their up to 65,536 values each decide the trees.
+MIN_PARTS = 4
 
 # Fingerprints that one shard holds, about.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 10_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -66,8 +71,9 @@ def distance(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     return np.bitwise_count(a ^ b)
 
 
-def grow_tree(sample: np.ndarray, total: int, shard_rows: int = SHARD_ROWS) -> list[tuple]:
-    """A vantage-point tree over a sample of ``total`` fingerprints.
+def grow_tree(sample: np.ndarray, total: int, shard_rows: int = SHARD_ROWS, counts: np.ndarray | None = None) -> list[tuple]:
+    """A vantage-point tree over a sample of ``total`` fingerprints; ``counts`` tells how many
+    each of the sample stands for, if they differ.
 
     Nodes are (vantage point, radius, inner node, outer node), a shard is (None, number).
     A node is split while it stands for more than ``shard_rows`` fingerprints and a radius
@@ -75,21 +81,22 @@ def grow_tree(sample: np.ndarray, total: int, shard_rows: int = SHARD_ROWS) -> l
     """
     nodes: list[tuple] = []
     rng = np.random.default_rng(7)
+    counts = np.full(len(sample), total / max(1, len(sample))) if counts is None else counts
 
-    def grow(part: np.ndarray) -> int:
-        at = len(nodes)
+    def grow(rows: np.ndarray) -> int:
+        at, part = len(nodes), sample[rows]
         nodes.append((None, at))
-        if len(part) > 1 and len(part) / max(1, len(sample)) * total > shard_rows:
+        if len(part) > 1 and counts[rows].sum() > shard_rows:
             tries = part[rng.integers(0, len(part), 8)]
             spread = [distance(part, v) for v in tries]
             best = int(np.argmax([d.std() for d in spread]))
             radius = int(np.median(spread[best]))
             inner = spread[best] <= radius
             if 0 < inner.sum() < len(part):
-                nodes[at] = (tries[best], radius, grow(part[inner]), grow(part[~inner]))
+                nodes[at] = (tries[best], radius, grow(rows[inner]), grow(rows[~inner]))
         return at
 
-    grow(sample)
+    grow(np.arange(len(sample)))
     return nodes
 
 
@@ -161,32 +168,43 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     like any other; an empty table gives an empty result; other columns are ignored.
 
     Equal fingerprints are one point, however many documents share them. The points are
-    dealt to the shards of a vantage-point tree, whose vantage points come from a sample of
-    at most about ``TREE_SAMPLE`` points; the links found are exact whatever the sample.
+    dealt to the shards of one vantage-point tree per part and compared there on all bits; a
+    shard that a common value makes too large is cut into blocks. No link is missed.
     """
     spark = documents.sparkSession
     prints = materialize_table(fingerprints(documents, shingle_words), "fingerprints")
     points = materialize_table(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-points")
-    total = points.count()
-    sample = points.where(F.pmod(F.xxhash64("fp"), F.lit(total // TREE_SAMPLE + 1)) == 0).select("fp").toPandas()
-    tree = grow_tree(np.sort(sample["fp"].to_numpy(np.int64)).view(np.uint64), total, shard_rows)
+    cuts = [64 * k // max(MIN_PARTS, max_bits + 1) for k in range(max(MIN_PARTS, max_bits + 1) + 1)]
+    masks = np.array([(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])], np.uint64)
+    values = [F.struct(F.lit(k).alias("part"), F.col("fp").bitwiseAND(F.lit(mask)).alias("value"))
+              for k, mask in enumerate(masks.view(np.int64).tolist())]
+    counted = points.select(F.explode(F.array(*values)).alias("v")).groupBy("v.part", "v.value").count().toPandas()
+    counted = counted.sort_values(["part", "value"])
+    trees = []
+    for part in range(len(masks)):
+        own = counted[counted["part"] == part]
+        trees.append(grow_tree(own["value"].to_numpy(np.int64).view(np.uint64), 0, shard_rows, own["count"].to_numpy()))
 
     def deal(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, shards = shards_of(tree, batch["fp"].to_numpy(np.int64).view(np.uint64), max_bits)
-            yield batch.iloc[rows].assign(shard=shards)
+            prints = batch["fp"].to_numpy(np.int64).view(np.uint64)
+            for part, tree in enumerate(trees):
+                rows, shards = shards_of(tree, prints & masks[part], 0)
+                yield batch.iloc[rows].assign(shard=shards + (part << 32))
 
     def link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard in each_group(batches, ["shard"]):
+        for shard in each_group(batches, ["shard", "block"]):
             ids = shard["first_id"].to_numpy()
             label = near_labels(shard["fp"].to_numpy(np.int64).view(np.uint64), max_bits)
             moved = np.flatnonzero(label != np.arange(len(label)))
             yield pd.DataFrame({"a": ids[moved], "b": ids[label[moved]]})
 
-    shards = sum(node[0] is None for node in tree)
+    dealt = materialize_table(
+        points.where("first_id is not null").mapInPandas(deal, "fp long, first_id long, shard long"), "fingerprint-shards")
     links = (
-        points.where("first_id is not null").mapInPandas(deal, "fp long, first_id long, shard long")
-        .repartition(max(shards, 1), "shard").sortWithinPartitions("shard").mapInPandas(link, "a long, b long")
+        meeting_blocks(dealt, "shard", "fp", 2 * shard_rows).select("fp", "first_id", "shard", "block")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "block")
+        .sortWithinPartitions("shard", "block").mapInPandas(link, "a long, b long")
     )
     groups = connected_components(links)
     named = points.join(groups, points.first_id == groups.node, "left").select(
