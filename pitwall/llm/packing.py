@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +64,18 @@ def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int
     # Each task packs its share of the groups one by one.
     tasks = min(groups, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
-            for k in range(0, len(batch), 1000):
+            # Few texts at a time become Python strings.
+            for k in range(0, batch.num_rows, 500):
                 rows = []
-                part = batch.iloc[k:k + 1000]
-                for doc_id, ids in zip(part["doc_id"], encoder(tokenizer).encode(part["text"].to_list())):
+                part = batch.slice(k, 500).to_pydict()
+                for doc_id, ids in zip(part["doc_id"], encoder(tokenizer).encode(part["text"])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     rows += [(doc_id, start, len(ids), ids[start:start + sequence_tokens].tobytes())
                              for start in range(0, len(ids), sequence_tokens)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "doc_tokens", "ids"])
+                yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema)
 
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in each_group(batches, ["pack"]):
@@ -83,7 +86,7 @@ def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int
                 "sequence_id": group["pack"].to_numpy() * (1 << 32) + bins, "offset": offset, "ids": group["ids"]})
 
     return (
-        documents.select("doc_id", "text").mapInPandas(cut, "doc_id long, start long, doc_tokens long, ids binary")
+        documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
         .withColumn("pack", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
         .repartitionById(tasks, (F.col("pack") % tasks).cast("int")).sortWithinPartitions("pack", "doc_id", "start")
         .mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

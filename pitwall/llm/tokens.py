@@ -21,7 +21,7 @@ CUT = "\x00"
 
 # Memory for chunks per Python worker, after which it is emptied, and what a chunk takes beside
 # its text.
-MAX_BYTES, CHUNK_BYTES = 120_000_000, 150
+MAX_BYTES, CHUNK_BYTES = 60_000_000, 150
 
 # New chunks that go through the library in one call.
 SLICE_CHUNKS = 10_000
