@@ -23,10 +23,17 @@ TRAINING_ROWS = 50_000
 # Names that a credential is assigned to.
 NAMES = r"passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credential|auth"
 
+# A whole private key with its first and last line.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:(?!-----)[\w\s\\+/=:,.-])*-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----")
+
+# The password before a url's host.
+URL_PASSWORD = re.compile(r"://[^\s/:@\"'<>]*:(?P<value>[^\s/@\"'<>]+)@(?=[\w\[])")
+
 # A value assigned to such a name, or a long run of the characters that keys are made of. In
 # the query of a url a value ends before the next parameter.
 ASSIGNED = re.compile(
-    rf"(?i)(?P<query>[?&][\w.-]{{0,20}}?)?(?:{NAMES})\w{{0,20}}[\"']?\s*(?:=>|:=|=|:)\s*[\"']?"
+    rf"(?i)(?P<query>[?&][\w.-]{{0,20}}?)?(?:{NAMES})\w{{0,20}}[\"']?\s*(?:=>|:=|=|:)\s*[\"']?(?:(?:bearer|basic|token)\s+)?+"
     r"(?P<value>(?(query)[^\s\"'<>&#]{6,}|[^\s\"'<>]{6,}))")
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 NAMED = re.compile(rf"(?i){NAMES}")
@@ -40,15 +47,11 @@ KNOWN_FORM = re.compile(
 # Words that show a value to be a stand-in.
 STAND_INS = re.compile(r"(?i)example|sample|dummy|placeholder|changeme|your|test|fake|xxxx")
 
-# Common words and word parts, for the share of a value that reads as language.
-WORDS = (
-    "able account admin and are auth but change code con data default der die element empty entre ent est event "
-    "false file for from function have hello her index ing ion ist key list log long los mail main ment message name "
-    "new nicht none not null number object one page para pass password path por pre private public que random read "
-    "root server string system table test text that the their then this time tion token true type und under une user "
-    "value ver was website welcome when which with word world write you your"
-).split()
-READS = re.compile("|".join(sorted(WORDS, key=len, reverse=True)))
+# Words that values are compared with, learned from the texts: of so many letters, in at least
+# so many texts, and at most so many of them, the most frequent first.
+WORD_LETTERS = (4, 12)
+WORD_TEXTS = 3
+DICTIONARY_WORDS = 20_000
 
 # Different characters that keys are made of: a longer value must repeat some.
 ALPHABET = 64
@@ -57,40 +60,65 @@ FEATURES = ("length", "digits", "capitals", "changes", "repeats", "language", "i
             "known_form")
 
 
-def findings_in(text: str | None) -> list[tuple]:
+def common_words(documents: DataFrame) -> frozenset[str]:
+    """The most frequent words of all texts, in lower case: what readable values are made of."""
+    least, most = WORD_LETTERS
+    pattern = rf"(?<![\p{{L}}\p{{N}}_])\p{{L}}{{{least},{most}}}(?![\p{{L}}\p{{N}}_])"
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(pattern), F.lit(0)))
+    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count().where(F.col("count") >= WORD_TEXTS)
+    return frozenset(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
+
+
+def share_of_words(value: str, words: frozenset[str]) -> float:
+    """Share of a value's characters that lie in words, the longest word first at each place."""
+    least, most = WORD_LETTERS
+    value, at, inside = value.lower(), 0, 0
+    while at < len(value):
+        length = next((n for n in range(most, least - 1, -1) if value[at:at + n] in words), 0)
+        inside += length
+        at += length or 1
+    return inside / len(value)
+
+
+def places_in(text: str) -> list[tuple]:
+    """(start, end, pattern) of every possible credential by place. Each pattern is searched in
+    what the ones before it left."""
+    found = []
+    for pattern in (PRIVATE_KEY, URL_PASSWORD, ASSIGNED, KNOWN_FORM, LONG_RUN):
+        group = "value" if "value" in pattern.groupindex else 0
+        free = zip([0, *(end for *_, end, _ in found)], [*(first for first, *_ in found), len(text)])
+        found += [(a + match.start(), a + match.start(group), a + match.end(group), pattern)
+                  for a, b in list(free) for match in pattern.finditer(text[a:b])]
+        found.sort(key=lambda place: place[:3])
+    return [place[1:] for place in found]
+
+
+def findings_in(text: str | None, words: frozenset[str] = frozenset()) -> list[tuple]:
     """(start, length, features...) of every possible credential in a text, by place."""
     text = text or ""
-    matches = list(ASSIGNED.finditer(text))
-    spans = {match.start("value"): match.end("value") for match in matches}
-    assigned = set(spans)
-    # Keys of a known form and long runs are searched in what lies between the assignments.
-    for a, b in zip([0, *spans.values()], [*(match.start() for match in matches), len(text)]):
-        known = [(a + match.start(), a + match.end()) for match in KNOWN_FORM.finditer(text[a:b])]
-        spans |= dict(known)
-        for c, d in zip([a, *(end for _, end in known)], [*(start for start, _ in known), b]):
-            spans |= {c + match.start(): c + match.end() for match in LONG_RUN.finditer(text[c:d])}
     rows = []
-    for start, end in sorted(spans.items()):
+    for start, end, pattern in places_in(text):
         value, before, after = text[start:end], text[max(0, start - 40):start], text[end:end + 20]
         kinds = np.array([0 if c.isdigit() else 1 if c.isupper() else 2 if c.isalpha() else 3 for c in value])
         n = len(value)
         rows.append((
             start, n, float(n), float((kinds == 0).mean()), float((kinds == 1).mean()),
             float((kinds[1:] != kinds[:-1]).sum() / max(1, n - 1)), 1 - len(set(value)) / min(n, ALPHABET),
-            sum(map(len, READS.findall(value.lower()))) / n,
-            float(bool(re.search(r"[/\\.]$|://[^\s?#]*$", before))), float(value.count("/")),
-            float(start in assigned or bool(NAMED.search(before))), float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
-            float(bool(STAND_INS.search(value))), float(bool(KNOWN_FORM.search(value))),
+            share_of_words(value, words),
+            float(pattern is not URL_PASSWORD and bool(re.search(r"[/\\.]$|://[^\s?#]*$", before))), float(value.count("/")),
+            float(pattern in (URL_PASSWORD, ASSIGNED) or bool(NAMED.search(before))), float(before[-1:] in ("'", '"') and after[:1] in ("'", '"')),
+            float(bool(STAND_INS.search(value))), float(pattern is PRIVATE_KEY or bool(KNOWN_FORM.search(value))),
         ))
     return rows
 
 
 def possible_secrets(documents: DataFrame) -> DataFrame:
     """(doc_id, start, length, features...): every possible credential of every text."""
+    words = common_words(documents)
 
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"]) for found in findings_in(text)]
+            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"]) for found in findings_in(text, words)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "chars", *FEATURES])
 
     return documents.where("text is not null").select("doc_id", "text").mapInPandas(
@@ -105,7 +133,9 @@ def known_keys() -> Column:
 def clear_cases() -> Column:
     """Label of the findings that need no judgement, else null: 1 for keys of a known form and
     for a random value under a credential's name, 0 for stand-ins, paths and words."""
-    mixed = (F.col("digits") > 0.15) & (F.col("changes") > 0.2) & (F.col("language") < 0.3)
+    # Random letters without digits change between small and capital ones more often than names do.
+    letters = (F.col("capitals") > 0.15) & (F.col("changes") > 0.4)
+    mixed = ((F.col("digits") > 0.15) & (F.col("changes") > 0.2) | letters) & (F.col("language") < 0.3)
     return (
         F.when(known_keys(), 1.0)
         # One character in 64 of a random value is a slash; paths have far more.
