@@ -56,3 +56,20 @@ placed AS (SELECT * FROM (SELECT series_id, Year, EventName, Driver, TeamName, l
 SELECT series_id, Year, EventName, Driver, TeamName, """ + ", ".join(
     _earlier_mean(n) for n in ("Driver", "TeamName", "EventName")) + """
 FROM placed s"""
+
+FEATURE_DRIFT = f"""
+WITH inputs AS ({MODEL_INPUTS}),
+listed AS ({MODEL_FEATURE_COLUMNS}),
+given AS (
+  SELECT feature, split, round(i.features[position], 6) AS v
+  FROM inputs i, listed WHERE feature NOT IN ('Driver', 'TeamName', 'EventName')),
+counted AS (
+  SELECT feature, v, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'test') AS b
+  FROM given WHERE v IS NOT NULL GROUP BY ALL),
+apart AS (
+  SELECT feature, abs(sum(a) OVER upto / nullif(sum(a) OVER every, 0) - sum(b) OVER upto / nullif(sum(b) OVER every, 0)) AS d
+  FROM counted WINDOW upto AS (PARTITION BY feature ORDER BY v), every AS (PARTITION BY feature))
+SELECT feature, avg(CAST(v IS NULL AS INTEGER)) FILTER (split = 'train') AS train_missing,
+       avg(CAST(v IS NULL AS INTEGER)) FILTER (split = 'test') AS test_missing,
+       (SELECT max(d) FROM apart p WHERE p.feature = g.feature) AS distance
+FROM given g GROUP BY feature"""
