@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans.features import feature_columns
-from pitwall.plans.training import (MODELS, ModelSpec, fit_model, importances_frame, materialized_inputs, model_by_name,
-                                    model_feature_list)
+from pitwall.plans.training import (MODELS, ModelSpec, fit_model, importances_frame, in_few_parts, materialized_inputs,
+                                    model_by_name, model_feature_list)
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +76,20 @@ def test_fits_are_reproducible(prepared):
     first = {tuple(r[:6]): r["Raw_Prediction"] for r in fit_model(inputs, spec)[1].collect()}
     second = {tuple(r[:6]): r["Raw_Prediction"] for r in fit_model(inputs, spec)[1].collect()}
     assert first == second
+
+
+def test_fits_send_no_more_over_the_network_when_rows_come_in_more_partitions(spark, prepared):
+    _, inputs = prepared
+    scattered = inputs.repartition(64).checkpoint()
+    assert in_few_parts(scattered, 4).rdd.getNumPartitions() == 4
+    assert in_few_parts(scattered, 4, part_rows=inputs.count() // 10).rdd.getNumPartitions() >= 10
+    assert in_few_parts(scattered, 4).count() == inputs.count()
+    stages = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("few-parts", "boosted fit")
+    try:
+        fit_model(scattered, ModelSpec("m", "boosted", (("maxIter", 2), ("maxDepth", 2), ("seed", 1))), parts=4)
+        jobs = sorted(stages.getJobIdsForGroup("few-parts"))
+        tasks = stages.getStageInfo(max(stages.getJobInfo(jobs[-1]).stageIds)).numTasks
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks <= 4
