@@ -26,10 +26,16 @@ def lap_frame(spark, laps):
 @given(st.lists(LAP, min_size=1, max_size=30))
 def test_session_metrics_laws(spark, laps):
     metrics = with_session_metrics(team_session_summary(lap_frame(spark, laps)).repartition(*WEEKEND)).collect()
-    sessions = {}
+    sessions, driver_best, team_best = {}, {}, {}
+    for e, s, d, t, lap_time in laps:
+        driver_best[e, s, d] = min(lap_time, driver_best.get((e, s, d), lap_time))
+        team_best[e, s, t] = min(lap_time, team_best.get((e, s, t), lap_time))
     for r in metrics:
         assert r["DeltaToLeader"] >= 0 and r["TheoreticalDelta"] >= 0
-        assert r["DeltaToTeammate"] is None if r["TeamName"] is None else r["DeltaToTeammate"] >= 0
+        session = r["EventName"], r["SessionType"]
+        # Below zero only for a driver under two team names, whose best lap was for the other one.
+        gap = driver_best[*session, r["Driver"]] - team_best[*session, r["TeamName"]]
+        assert r["DeltaToTeammate"] == (None if r["TeamName"] is None else gap)
         sessions.setdefault((r["EventName"], r["SessionType"]), set()).add(r["SessionRank"])
     for ranks in sessions.values():
         assert ranks == set(float(i) for i in range(1, len(ranks) + 1))
