@@ -20,6 +20,9 @@ END_OF_DOCUMENT = 0
 # Documents whose pieces are packed together, about.
 GROUP_DOCUMENTS = 4096
 
+# Texts that are encoded together.
+TEXTS_AT_ONCE = 200
+
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """(bin, offset) of each item: longest first, each into the first bin with room.
@@ -67,10 +70,11 @@ def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             # Few texts at a time become Python strings.
-            for k in range(0, batch.num_rows, 500):
+            for k in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 rows = []
-                part = batch.slice(k, 500).to_pydict()
+                part = batch.slice(k, TEXTS_AT_ONCE).to_pydict()
                 for doc_id, ids in zip(part["doc_id"], encoder(tokenizer).encode(part["text"])):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     rows += [(doc_id, start, len(ids), ids[start:start + sequence_tokens].tobytes())

@@ -21,10 +21,10 @@ CUT = "\x00"
 
 # Memory for chunks per Python worker, after which it is emptied, and what a chunk takes beside
 # its text.
-MAX_BYTES, CHUNK_BYTES = 60_000_000, 150
+MAX_BYTES, CHUNK_BYTES = 40_000_000, 150
 
 # New chunks that go through the library in one call.
-SLICE_CHUNKS = 10_000
+SLICE_CHUNKS = 2_000
 
 # Latin letters only: normalizing turns some others into a letter and a mark.
 LETTERS = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{17f}]"
