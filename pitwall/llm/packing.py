@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.groups import each_group
-from pitwall.llm.tokens import encoder, tokenizer_file
+from pitwall.llm.tokens import encoder, free_encoders, tokenizer_file
 from pitwall.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -51,6 +50,22 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
+def arrow_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Yield the groups of a partition that is sorted by ``key``, without copying their rows."""
+    group: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if group and end > start and group[0].column(key)[0].as_py() != keys[start]:
+                yield pa.Table.from_batches(group)
+                group = []
+            if end > start:
+                group.append(batch.slice(start, end - start))
+    if group:
+        yield pa.Table.from_batches(group)
+
+
 def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS,
                      end_id: int = END_OF_DOCUMENT, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Pack whole texts into sequences of at most ``sequence_tokens`` ids.
@@ -81,19 +96,20 @@ def packed_sequences(documents: DataFrame, tokenizer: str, sequence_tokens: int
                              for start in range(0, len(ids), sequence_tokens)]
                 yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema)
 
-    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in each_group(batches, ["pack"]):
-            length = group["ids"].map(len).to_numpy() // 4
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_encoders()
+        for group in arrow_groups(batches, "pack"):
+            length = pc.binary_length(group["ids"]).to_numpy().astype(np.int64) // 4
             bins, offset = first_fit_decreasing(length, sequence_tokens)
-            yield pd.DataFrame({
+            yield from pa.table({
                 "doc_id": group["doc_id"], "start": group["start"], "length": length, "doc_tokens": group["doc_tokens"],
-                "sequence_id": group["pack"].to_numpy() * (1 << 32) + bins, "offset": offset, "ids": group["ids"]})
+                "sequence_id": group["pack"].to_numpy() * (1 << 32) + bins, "offset": offset, "ids": group["ids"]}).to_batches()
 
     return (
         documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, doc_tokens long, ids binary")
         .withColumn("pack", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
         .repartitionById(tasks, (F.col("pack") % tasks).cast("int")).sortWithinPartitions("pack", "doc_id", "start")
-        .mapInPandas(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
+        .mapInArrow(pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
     )
 
 
