@@ -1,10 +1,14 @@
-"""A local session without spark.checkpoint.dir gets a checkpoint folder of its own."""
+"""Checkpoint folders of local sessions, and the number of tasks for tables of any size."""
 
 import os
 import subprocess
 import sys
 import tempfile
 
+from pitwall.operators.session_metrics import stored_summary
+from pitwall.plans.ingest import lap_table
+from pitwall.session import tasks_for
+
 SCRIPT = """
 import sys
 sys.path.insert(0, {repo!r})
@@ -25,3 +29,16 @@ def test_checkpoint_folder_when_none_is_configured():
                          timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "rows 5" in out.stdout
+
+
+def test_tasks_that_sort_their_rows_do_not_grow_with_the_table(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [tasks_for(spark, n) for n in (0, 1, 10_001)] == [1, 1, min(2, cores)]
+    assert tasks_for(spark, 100_000_000) == 500
+
+
+def test_summary_is_dealt_by_its_size(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("pitwall.session.TASK_ROWS", 100)
+    summary = stored_summary(lap_table(spark, small_dir))
+    rows = summary.count()
+    assert summary.rdd.getNumPartitions() == -(-rows // 100) > spark.sparkContext.defaultParallelism
