@@ -58,8 +58,8 @@ class KeyedTable:
             rows = rows.where(F.col(self.partition_col).isin(values))
         return rows.join(noted, [*self.keys, DELIVERY], "left_semi").select(*schema.fieldNames())
 
-    def replace(self, rows: DataFrame, touched: DataFrame) -> None:
-        """Replace the rows of all ``touched`` keys by ``rows``, which must hold no other key."""
+    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
+        """Write ``rows`` as a delivery that is not noted yet: (its name, the rows as stored)."""
         latest = self._noted().agg(F.max(DELIVERY)).first()[0] if self.exists() else None
         number = int(latest.split("-")[0]) + 1 if latest else 0
         if not path_exists(self.spark, f"{self.path}/schema"):
@@ -68,10 +68,24 @@ class KeyedTable:
         delivery = f"{number:09d}-{uuid.uuid4().hex[:8]}"
         (rows.withColumn(DELIVERY, F.lit(delivery)).write.mode("append")
          .partitionBy(DELIVERY, self.partition_col).parquet(f"{self.path}/rows"))
-        noted = touched.select(*self.keys).distinct().withColumn(DELIVERY, F.lit(delivery))
+        schema = T.StructType([*rows.schema, T.StructField(DELIVERY, T.StringType())])
+        stored = self.spark.read.schema(schema).parquet(f"{self.path}/rows")
+        return delivery, stored.where(F.col(DELIVERY) == delivery).select(*rows.columns)
+
+    def _note(self, delivery: str, keys: DataFrame) -> None:
+        noted = keys.select(*self.keys).distinct().withColumn(DELIVERY, F.lit(delivery))
         noted.write.mode("append").parquet(f"{self.path}/keys")
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        keys = rows.select(*self.keys)
-        self.replace(rows, keys.unionByName(self.current_keys()) if self.exists() else keys)
+    def replace(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
+        """Replace the rows of all ``touched`` keys by ``rows``, which must hold no other key and may
+        be derived from the table itself. Returns ``rows`` as stored."""
+        delivery, stored = self._write(rows)
+        self._note(delivery, touched)
+        return stored
+
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole table; returns ``rows`` as stored."""
+        delivery, stored = self._write(rows)
+        keys = stored.select(*self.keys)
+        self._note(delivery, keys.unionByName(self.current_keys()) if self.exists() else keys)
+        return stored

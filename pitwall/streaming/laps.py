@@ -83,8 +83,8 @@ class LiveLaps:
             self.rank_table.replace(session_ranks_of(self.store.laps(sessions)), sessions)
         if self.conditions:
             weekends = sessions.select(*WEEKEND).distinct()
-            laps = self.store.laps().join(weekends, list(WEEKEND), "left_semi")
-            self.condition_table.replace(weekend_conditions_of(laps, self.config), weekends)
+            whole = self.store.lap_table.current_keys().join(weekends, list(WEEKEND), "left_semi")
+            self.condition_table.replace(weekend_conditions_of(self.store.laps(whole), self.config), weekends)
 
     def laps(self) -> DataFrame:
         return self.store.laps()

@@ -12,6 +12,7 @@ from pitwall.plans.lap_store import (LapStore, finished_sessions, lap_load_repor
                                      run_lap_ingest)
 from pitwall.plans.standings import EmptyStandingsError, write_standings
 from pitwall.session import local_path, new_work_path
+from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.tables import read_table
 
 
@@ -152,3 +153,13 @@ def test_merging_one_session_leaves_the_files_of_all_others(spark, small_dir):
     assert [tuple(r) for r in written.select("series_id", "EventName", "SessionType").distinct().collect()] == [
         (one[0], one[2], one[3])]
     assert spark_rows(store.laps()) == rows
+
+
+def test_replaced_rows_come_back_as_stored_also_when_derived_from_the_table(spark):
+    table = KeyedTable(spark, new_work_path(spark, "keyed"), ["name", "year"], "year")
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 1, 6), ("b", 2, 7)], "name string, year int, n int")
+    assert sorted(table.replace_all(rows).collect()) == sorted(rows.collect())
+    touched = rows.where("name = 'a'")
+    stored = table.replace(table.read(touched).withColumn("n", F.col("n") * 2), touched)
+    assert sorted(map(tuple, stored.collect())) == [("a", 1, 10), ("a", 1, 12)]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1, 10), ("a", 1, 12), ("b", 2, 7)]
