@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm import contamination, languages, packing, secrets, simhash
 from pitwall.llm.tokens import tokenizer_file
-from pitwall.session import materialize_table
+from pitwall.session import materialize_table, small_batches
 from pitwall.sources.tables import read_table
 
 
@@ -29,6 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
     Without any labelled document no language is learned; all texts with letters stay then.
     """
+    small_batches(spark)
     model = languages.learn(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -39,6 +40,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near-equal ones, the first in the table."""
+    small_batches(spark)
     rows = numbered(docs)
     groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
     repeats = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
@@ -56,11 +58,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace credentials in the texts; every document stays."""
+    small_batches(spark)
     return secrets.without_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenize and pack the documents into training sequences."""
+    small_batches(spark)
     return packing.packed_sequences(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -3,6 +3,8 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from pitwall.llm.tokens import encoder, tokenizer_file
@@ -33,3 +35,16 @@ def test_every_row_is_kept_masked_or_dropped_for_a_reason(spark, tmp_path):
     expected = sorted(zlib.crc32(np.append(x, np.uint32(0)).astype("<u4").tobytes()) for x in ids)
     assert all(p.start == 0 and p.length == p.doc_tokens for p in pieces)
     assert sorted(zlib.crc32(bytes(p.ids)) for p in pieces) == expected
+
+
+@pytest.mark.parametrize("stage", ["identify_language", "drop_near_duplicates", "mask_secrets", "pack_sequences"])
+def test_python_gets_few_documents_at_once(spark, tmp_path, stage):
+    def count(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([batch.num_rows], pa.int64())})
+
+    docs = spark.createDataFrame([(1, text(1, 80), "en", 1)], "doc_id long, text string, lang string, n_chars long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    getattr(corpus_pipeline, stage)(spark, docs, str(tmp_path))
+    sizes = [r["rows"] for r in spark.range(0, 2_500, 1, 1).mapInArrow(count, "rows long").collect()]
+    assert sum(sizes) == 2_500 and max(sizes) <= 1_000
