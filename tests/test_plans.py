@@ -1,8 +1,9 @@
 """Physical plans: no Python in the hot path, pruned and pushed-down scans."""
 
-from pitwall.operators.laps import attach_weather
+from pitwall.operators.laps import attach_weather, quick_laps, race_laps
 from pitwall.plans.features import feature_table
 from pitwall.plans.ingest import RAW_SESSION, lap_table
+from pitwall.session import copied_if_small
 from pitwall.sources.tables import read_table
 
 
@@ -48,3 +49,26 @@ def test_session_type_filter_reaches_the_lap_scan(spark, small_dir):
     text = plan_text(lap_table(spark, small_dir, with_weather=False, materialize=False, session_types=("Q",)))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "lap_end" in line]
     assert scans and all("session_type" in line.split("PushedFilters")[1] for line in scans)
+
+
+def test_joins_with_session_tables_do_not_shuffle_the_laps(spark, small_dir):
+    laps = read_table(spark, small_dir, "lap_records")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As if the tables were larger than Spark's own threshold.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_text(df) for df in (race_laps(laps, read_table(spark, small_dir, "event_calendar")),
+                                          quick_laps(laps, RAW_SESSION, materialize=True))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert all("BroadcastHashJoin" in text and "SortMergeJoin" not in text for text in plans)
+
+
+def test_only_small_tables_are_copied_for_a_join(spark):
+    few, limit = spark.range(10), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [plan_text(spark.range(99).join(copied_if_small(few, most), "id")) for most in (10, 9)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert ["BroadcastHashJoin" in text for text in plans] == [True, False]
