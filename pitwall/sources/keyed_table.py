@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitwall.session import path_exists
+from pitwall.session import copied_if_small, path_exists
 
 DELIVERY = "_delivery"
 
@@ -56,7 +56,7 @@ class KeyedTable:
             # The few values of the partition column are looked up, so that other folders are skipped.
             values = [r[0] for r in touched.select(self.partition_col).distinct().collect()]
             rows = rows.where(F.col(self.partition_col).isin(values))
-        return rows.join(noted, [*self.keys, DELIVERY], "left_semi").select(*schema.fieldNames())
+        return rows.join(copied_if_small(noted), [*self.keys, DELIVERY], "left_semi").select(*schema.fieldNames())
 
     def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
         """Write ``rows`` as a delivery that is not noted yet: (its name, the rows as stored)."""

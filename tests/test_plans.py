@@ -4,6 +4,7 @@ from pitwall.operators.laps import attach_weather, quick_laps, race_laps
 from pitwall.plans.features import feature_table
 from pitwall.plans.ingest import RAW_SESSION, lap_table
 from pitwall.session import copied_if_small
+from pitwall.sources.keyed_table import KeyedTable
 from pitwall.sources.tables import read_table
 
 
@@ -51,14 +52,16 @@ def test_session_type_filter_reaches_the_lap_scan(spark, small_dir):
     assert scans and all("session_type" in line.split("PushedFilters")[1] for line in scans)
 
 
-def test_joins_with_session_tables_do_not_shuffle_the_laps(spark, small_dir):
+def test_joins_with_session_tables_do_not_shuffle_the_laps(spark, small_dir, tmp_path):
     laps = read_table(spark, small_dir, "lap_records")
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     # As if the tables were larger than Spark's own threshold.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
+        stored = KeyedTable(spark, str(tmp_path / "laps"), RAW_SESSION, "season")
+        stored.replace_all(laps)
         plans = [plan_text(df) for df in (race_laps(laps, read_table(spark, small_dir, "event_calendar")),
-                                          quick_laps(laps, RAW_SESSION, materialize=True))]
+                                          quick_laps(laps, RAW_SESSION, materialize=True), stored.read())]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert all("BroadcastHashJoin" in text and "SortMergeJoin" not in text for text in plans)
